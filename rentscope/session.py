@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +34,19 @@ def build_session(master: str | None = None, app_name: str = "rentscope",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-                           "to a folder every executor can reach")
-    return d
+    """The shared folder the cluster names for checkpoints.
+
+    Only a local-mode session without one gets a fresh folder of its own,
+    since there the driver and executors share one machine.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rentscope-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
