@@ -140,7 +140,8 @@ def _fit_rows(clean: DataFrame) -> DataFrame:
 
 def _corr_aggs():
     r = F.try_divide(F.covar_samp("y", "x"), F.stddev_samp("x") * F.stddev_samp("y"))
-    clipped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    # least/greatest skip NULLs, so the clip to [-1, 1] applies only to a value.
+    clipped = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
     return [F.count(F.lit(1)).alias("n"), clipped.alias("r")]
 
 

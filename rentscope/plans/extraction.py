@@ -129,3 +129,65 @@ def crawl_run_report(pages: DataFrame, regions: DataFrame) -> DataFrame:
 
 def crawl_run_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_run_report(*_inputs(spark, data_dir))
+
+
+# DuckDB statements of the page and snapshot queries, over the input tables
+# registered as views under their names; used to test the jobs above.
+
+SCAN_PAGES_SQL = """
+SELECT p.page_id, p.region, p.run_id, p.page_no, p.url, p.status, p.fetched_at, p.html
+FROM listing_pages p JOIN search_regions r ON p.region = r.region
+WHERE p.page_no BETWEEN 1 AND r.max_pages AND p.status BETWEEN 200 AND 399
+QUALIFY row_number() OVER (PARTITION BY p.region, p.run_id, p.page_no
+                           ORDER BY p.fetched_at DESC, p.page_id DESC) = 1
+"""
+
+PAGE_MANIFEST_SQL = """
+WITH stored AS (
+    SELECT p.region, p.run_id, p.page_no, r.slug, r.max_pages,
+           p.page_no BETWEEN 1 AND r.max_pages AND p.status BETWEEN 200 AND 399 AS usable
+    FROM listing_pages p JOIN search_regions r ON p.region = r.region
+),
+runs AS (
+    SELECT region, run_id, slug, least(max(max_pages), max(page_no)) AS last_page
+    FROM stored GROUP BY region, run_id, slug
+),
+expected AS (
+    SELECT region, run_id, slug, CAST(g.page_no AS INTEGER) AS page_no
+    FROM runs, LATERAL (SELECT unnest(generate_series(1, last_page)) AS page_no) g
+    WHERE last_page >= 1
+),
+per_page AS (
+    SELECT region, run_id, page_no, count(*) AS attempts, bool_or(coalesce(usable, false)) AS has_usable
+    FROM stored GROUP BY region, run_id, page_no
+)
+SELECT e.region, e.run_id, e.page_no,
+       'https://portal.example/departamento-alquiler-localidad-' || e.slug
+           || '-orden-masnuevos-pagina-' || CAST(e.page_no AS VARCHAR) AS url,
+       CAST(coalesce(s.attempts, 0) AS BIGINT) AS attempts,
+       NOT coalesce(s.has_usable, false) AS is_missing
+FROM expected e LEFT JOIN per_page s
+    ON e.region = s.region AND e.run_id = s.run_id AND e.page_no = s.page_no
+"""
+
+SNAPSHOT_COUNTS_SQL = """
+SELECT region, run_id, count(*) AS n FROM listing_snapshots GROUP BY region, run_id
+"""
+
+SNAPSHOT_STAGING_CTE = """
+snapshot_staging AS (
+    SELECT CASE WHEN regexp_full_match(nullif(id, ''), '[0-9]+')
+                THEN TRY_CAST(id AS BIGINT) END AS id,
+           nullif(link, '') AS link,
+           nullif(direccion, '') AS address,
+           nullif(titulo, '') AS title,
+           CASE WHEN nullif(barrio, '') IS NOT NULL AND nullif(sub_barrio, '') IS NULL
+                THEN 'Capital Federal' ELSE nullif(barrio, '') END AS district,
+           CASE WHEN nullif(barrio, '') IS NOT NULL AND nullif(sub_barrio, '') IS NULL
+                THEN nullif(barrio, '') ELSE nullif(sub_barrio, '') END AS neighborhood,
+           precio AS price, nullif(moneda, '') AS currency, expensas AS expenses,
+           superficie AS surface_m2, dormitorios AS bedrooms, ambientes AS rooms
+    FROM listing_snapshots
+)"""
+
+SNAPSHOTS_TO_STAGING_SQL = "WITH" + SNAPSHOT_STAGING_CTE + "\nSELECT * FROM snapshot_staging"

@@ -164,3 +164,79 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for w in written[1:]:
         out = out.unionByName(w)
     return out
+
+
+# DuckDB statements of the report tables, as the tail of the cleaning chain
+# in clean_listings.sql (which defines dollar_rows and fit_rows).
+
+def _corr_sql(keys: str) -> str:
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    return f"""
+SELECT {sel}count(*) AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL
+            ELSE greatest(-1.0, least(1.0, corr(y, x))) END AS r,
+       CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL
+            ELSE pow(greatest(-1.0, least(1.0, corr(y, x))), 2) END AS r2
+FROM fit_rows {group}"""
+
+
+def _kpi_sql(keys: str) -> str:
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    return f"""
+SELECT {sel}count(*) AS n_listings, median(CAST(price AS DOUBLE)) AS median_rent,
+       median(ratio) AS median_price_m2, median(CAST(area_m2 AS DOUBLE)) AS median_area
+FROM dollar_rows {group}"""
+
+
+MEDIAN_PRICE_M2_BY_STATE_SQL = """
+SELECT state, count(*) AS n, median(ratio) AS median_price_m2
+FROM dollar_rows WHERE ratio IS NOT NULL GROUP BY state"""
+
+PRICE_SIZE_REGRESSION_SQL = """
+SELECT state, count(*) AS n,
+       CASE WHEN count(*) < 2 OR var_pop(x) = 0 THEN NULL ELSE regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) < 2 OR var_pop(x) = 0 THEN NULL ELSE regr_intercept(y, x) END AS intercept
+FROM fit_rows GROUP BY state"""
+
+REPORT_TAILS_SQL = {
+    "clean_listings": "SELECT * FROM clean_listings",
+    "publish_listings": "SELECT * FROM clean_listings",
+    "price_per_m2": """
+SELECT id, state, city, neighborhood, comuna, CAST(price AS DOUBLE) AS price,
+       CAST(area_m2 AS DOUBLE) AS area_m2, ratio AS price_m2
+FROM dollar_rows WHERE ratio IS NOT NULL""",
+    "market_kpis": _kpi_sql(""),
+    "market_kpis_by_state": _kpi_sql("state"),
+    "staging_market_report": _kpi_sql("state"),
+    "market_kpis_by_zone": _kpi_sql("state, zone"),
+    "median_price_m2_by_state": MEDIAN_PRICE_M2_BY_STATE_SQL,
+    "state_premium": f"""
+SELECT max(CASE WHEN state = 'Capital Federal' THEN median_price_m2 END) AS caba_median,
+       max(CASE WHEN state = 'Gran Buenos Aires' THEN median_price_m2 END) AS gba_median,
+       max(CASE WHEN state = 'Capital Federal' THEN median_price_m2 END)
+         / nullif(max(CASE WHEN state = 'Gran Buenos Aires' THEN median_price_m2 END), 0)
+         - 1 AS premium
+FROM ({MEDIAN_PRICE_M2_BY_STATE_SQL}) m""",
+    "zone_summary": """
+SELECT state, zone, count(*) AS n_listings,
+       count(*) / (SELECT count(*) FROM dollar_rows) AS share,
+       median(ratio) AS median_price_m2
+FROM dollar_rows GROUP BY state, zone""",
+    "price_size_correlation": _corr_sql(""),
+    "price_size_correlation_by_state": _corr_sql("state"),
+    "price_size_correlation_by_zone": _corr_sql("state, zone"),
+    "price_size_regression": PRICE_SIZE_REGRESSION_SQL,
+    "scatter_with_fit": f"""
+SELECT f.id, f.state, f.x AS area_m2, f.y AS price, g.intercept + g.slope * f.x AS fitted
+FROM fit_rows f LEFT JOIN ({PRICE_SIZE_REGRESSION_SQL}) g
+    ON f.state IS NOT DISTINCT FROM g.state""",
+    "preview_listings": """
+SELECT * FROM clean_listings
+ORDER BY id NULLS FIRST, link NULLS FIRST, address NULLS FIRST, title NULLS FIRST,
+         city NULLS FIRST, neighborhood NULLS FIRST, price NULLS FIRST, currency NULLS FIRST,
+         expenses NULLS FIRST, area_m2 NULLS FIRST, bedrooms NULLS FIRST, rooms NULLS FIRST,
+         state NULLS FIRST, comuna NULLS FIRST
+LIMIT 100""",
+}
