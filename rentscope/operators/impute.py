@@ -32,26 +32,22 @@ def geo_medians(df: DataFrame) -> DataFrame:
 
     One row per (city, neighbourhood) group present; city medians pool the
     city's rows. NULL and '' neighbourhoods are separate groups. Medians are
-    rounded half up to cents.
+    rounded half up to cents. A constant measure gives every group a
+    histogram row, so groups without any value still get a (NULL) row.
     """
     keyed = _with_geo_keys(df)
-    measures = {name: F.col(c) for name, c in GEO_MEASURES.items()}
+    measures = M.with_every_group({name: F.col(c) for name, c in GEO_MEASURES.items()})
     hist = M.value_histogram(keyed, GEO_KEYS, measures, MONEY)
     neigh = M.widen(M.medians_from_histogram(hist, GEO_KEYS, 2), GEO_KEYS,
                     list(GEO_MEASURES), MONEY)
-    city_hist = M.rollup_histogram(hist, ["city_key"])
+    city_hist = M.rollup_histogram(hist.where(F.col(M.MEASURE) != F.lit("_rows")), ["city_key"])
     city = M.widen(M.medians_from_histogram(city_hist, ["city_key"], 2), ["city_key"],
-                   list(GEO_MEASURES), MONEY)
-    groups = keyed.select(*GEO_KEYS).distinct()
-    return (groups
-            .join(neigh, [groups[k].eqNullSafe(neigh[k]) for k in GEO_KEYS], "left")
-            .select(*[groups[k] for k in GEO_KEYS],
-                    neigh["area"].alias("m_area_neigh"), neigh["exp"].alias("m_exp_neigh"))
-            .join(city.withColumnRenamed("city_key", "_ck"),
-                  F.col("city_key").eqNullSafe(F.col("_ck")), "left")
-            .select("city_key", "neighborhood_key", "m_area_neigh",
-                    F.col("area").alias("m_area_city"), "m_exp_neigh",
-                    F.col("exp").alias("m_exp_city")))
+                   list(GEO_MEASURES), MONEY).select(
+        F.col("city_key").alias("_ck"), F.col("area").alias("m_area_city"),
+        F.col("exp").alias("m_exp_city"))
+    return (neigh.join(city, F.col("city_key").eqNullSafe(F.col("_ck")), "left")
+            .select("city_key", "neighborhood_key", F.col("area").alias("m_area_neigh"),
+                    "m_area_city", F.col("exp").alias("m_exp_neigh"), "m_exp_city"))
 
 
 def approx_geo_medians(df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -120,12 +116,10 @@ def area_bin(area: str = "area_m2"):
 def area_bin_medians(df: DataFrame) -> DataFrame:
     """Median rooms and bedrooms per area bin, over rows with an area."""
     binned = df.where(F.col("area_m2").isNotNull()).withColumn("area_bin", area_bin())
-    med = M.grouped_medians(binned, ["area_bin"],
-                            {"m_rooms": F.col("rooms"), "m_bedrooms": F.col("bedrooms")},
-                            T.DoubleType())
-    bins = binned.select("area_bin").distinct()
-    return (bins.join(med, bins["area_bin"].eqNullSafe(med["area_bin"]), "left")
-            .select(bins["area_bin"], "m_rooms", "m_bedrooms"))
+    return M.grouped_medians(
+        binned, ["area_bin"],
+        M.with_every_group({"m_rooms": F.col("rooms"), "m_bedrooms": F.col("bedrooms")}),
+        T.DoubleType()).select("area_bin", "m_rooms", "m_bedrooms")
 
 
 def impute_by_area_bin(df: DataFrame, medians: DataFrame | None = None,

@@ -77,7 +77,7 @@ def widen(medians: DataFrame, keys: Sequence[str], names: Sequence[str],
     """One row per group with one column per measure."""
     return medians.groupBy(*keys).agg(*[
         F.max(F.when(F.col(MEASURE) == F.lit(n), F.col(MEDIAN))).cast(value_type).alias(n)
-        for n in names
+        for n in names if not n.startswith("_")
     ])
 
 
@@ -95,6 +95,12 @@ def grouped_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, C
     return widen(med, keys, list(measures), out_type or value_type)
 
 
+def with_every_group(measures: Mapping[str, Column]) -> dict:
+    """Measures plus a constant one, so that groups with no values still
+    appear (with NULL medians). Names starting with '_' are not output."""
+    return {"_rows": F.lit(0), **measures}
+
+
 def approx_grouped_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
                            accuracy: int = 10000) -> DataFrame:
     """Approximate medians from mergeable quantile sketches.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentscope import profile as P
 from rentscope.operators import dedup, enrich, impute, listings, money
 from rentscope.sources import tables
+from rentscope.sources.sinks import materialize
 
 
 def standardized_listings(staging: DataFrame) -> DataFrame:
@@ -34,7 +35,9 @@ def deduplicated_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) ->
 
 
 def imputed_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
-    return impute.impute_listings(deduplicated_listings(staging, profile))
+    """Gap filling reads the deduplicated listings several times (medians,
+    then rows), so they are checkpointed once in the shared folder first."""
+    return impute.impute_listings(materialize(deduplicated_listings(staging, profile)))
 
 
 def converted_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:

@@ -26,8 +26,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives as fewer splits than the cluster has cores.
+
+    A small table stored as one file is read by one task, so every per-row
+    step before the first shuffle (page parsing, text rules) would run on
+    one core. Such an input is redistributed round-robin. An input of many
+    splits, as every large table is, is returned unchanged and pays no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return df if name == "search_regions" else spread_small_input(df)
 
 
 def read_search_regions(spark: SparkSession, data_dir: str) -> DataFrame:
