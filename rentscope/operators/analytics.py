@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rentscope import profile as P
 from rentscope.operators import medians as M
@@ -59,7 +58,7 @@ def market_kpis_by(clean: DataFrame, keys: Sequence[str], approx: bool = False,
             rows.select(*keys, *[c.cast("double").alias(n) for n, c in measures.items()]),
             keys, {n: F.col(n) for n in measures}, accuracy)
     else:
-        med = M.grouped_medians(rows, keys, measures, T.DoubleType())
+        med = M.bracketed_medians(rows, keys, measures)
     if not keys:
         return _one_row_kpis(counts, med)
     cond = [counts[k].eqNullSafe(med[k]) for k in keys]
@@ -97,7 +96,7 @@ def approx_market_kpis(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 def median_price_m2_by_state(clean: DataFrame) -> DataFrame:
     ppm = price_per_m2(clean)
     counts = ppm.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
-    med = M.grouped_medians(ppm, ["state"], {"median_price_m2": F.col("price_m2")})
+    med = M.bracketed_medians(ppm, ["state"], {"median_price_m2": F.col("price_m2")})
     return (counts.join(med, counts["state"].eqNullSafe(med["state"]), "left")
             .select(counts["state"], "n", "median_price_m2"))
 
@@ -122,7 +121,7 @@ def zone_summary(clean: DataFrame, approx: bool = False, accuracy: int = 10000)
     if approx:
         med = M.approx_grouped_medians(rows, ["state", "zone"], ratio, accuracy)
     else:
-        med = M.grouped_medians(rows, ["state", "zone"], ratio)
+        med = M.bracketed_medians(rows, ["state", "zone"], ratio)
     keys = ["state", "zone"]
     return (counts.join(med, [counts[k].eqNullSafe(med[k]) for k in keys], "left")
             .select(counts["state"], counts["zone"], "n_listings",

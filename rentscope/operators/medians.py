@@ -112,3 +112,81 @@ def approx_grouped_medians(df: DataFrame, keys: Sequence[str], measures: Mapping
     return df.groupBy(*keys).agg(*[
         F.percentile_approx(c, 0.5, accuracy).alias(name) for name, c in measures.items()
     ])
+
+
+def _join_groups(left: DataFrame, right: DataFrame, group: Sequence[str], how: str) -> DataFrame:
+    """Join on the group columns, NULL equal to NULL; keeps left's group columns."""
+    r = right.select(*[F.col(c).alias("_r" + c) for c in group],
+                     *[c for c in right.columns if c not in group])
+    cond = [F.col(c).eqNullSafe(F.col("_r" + c)) for c in group]
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*["_r" + c for c in group])
+
+
+def _middle_values(hist: DataFrame, group: Sequence[str], value: str, total: str) -> DataFrame:
+    """(group, median) from (group, total, value, count) rows.
+
+    A row with a NULL value stands for values ranked before every non-NULL
+    one. The median is NULL when a middle rank falls on such a row.
+    """
+    ordered = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_first())
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("_upto", F.sum(COUNT).over(running))
+    before = F.col("_upto") - F.col(COUNT)
+    low_rank = F.floor((F.col(total) + 1) / 2)
+    high_rank = F.floor(F.col(total) / 2) + 1
+
+    def holds(rank: Column) -> Column:
+        return (before < rank) & (rank <= F.col("_upto"))
+
+    low = F.min(F.when(holds(low_rank), F.col(value)))
+    high = F.max(F.when(holds(high_rank), F.col(value)))
+    return (ranked.where(holds(low_rank) | holds(high_rank))
+            .groupBy(*group)
+            .agg(((low + high) / 2.0).alias(MEDIAN)))
+
+
+def bracketed_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
+                      accuracy: int = 100_000, margin: float | None = None) -> DataFrame:
+    """Exact medians (as doubles) of several measures per group, for groups of
+    any size and any number of distinct values.
+
+    1. A mergeable quantile sketch per group brackets the middle ranks:
+       ``lo`` and ``hi`` are sketch quantiles at 0.5 -/+ 2/accuracy, whose
+       rank error is at most n/accuracy, so the true middle values lie in
+       [lo, hi].
+    2. Only values inside the bracket are counted per distinct value; values
+       below ``lo`` collapse into one count per group and values above ``hi``
+       are dropped. A task therefore sorts about 4n/accuracy values of its
+       group, not n.
+    3. A running count over the bracket, offset by the count below it, finds
+       the values at the middle ranks.
+
+    Should a bracket ever miss a middle rank, that group alone is recomputed
+    from its full value histogram, so the result stays exact.
+    """
+    group = [*keys, MEASURE]
+    long = (df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(name).alias(MEASURE), c.cast("double").alias(VALUE))
+        for name, c in measures.items()])))
+        .where(F.col(VALUE).isNotNull()))
+    margin = 2.0 / accuracy if margin is None else margin
+    stats = (long.groupBy(*group)
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.percentile_approx(VALUE, F.array(F.lit(max(0.0, 0.5 - margin)),
+                                                     F.lit(min(1.0, 0.5 + margin))),
+                                      accuracy).alias("_bounds"))
+             .select(*group, "_n", F.col("_bounds")[0].alias("_lo"),
+                     F.col("_bounds")[1].alias("_hi")))
+    keyed = _join_groups(long, stats, group, "inner")
+    inside = (keyed.where(F.col(VALUE) <= F.col("_hi"))
+              .select(*group, "_n",
+                      F.when(F.col(VALUE) >= F.col("_lo"), F.col(VALUE)).alias("_v"))
+              .groupBy(*group, "_n", "_v").agg(F.count(F.lit(1)).alias(COUNT)))
+    exact = _middle_values(inside, group, "_v", "_n").where(F.col(MEDIAN).isNotNull())
+    groups = stats.select(*group)
+    missed = _join_groups(groups, exact, group, "left_anti")
+    retry = (_join_groups(keyed, missed, group, "left_semi")
+             .groupBy(*group, "_n", VALUE).agg(F.count(F.lit(1)).alias(COUNT)))
+    retried = _middle_values(retry, group, VALUE, "_n")
+    return widen(exact.unionByName(retried), keys, list(measures), T.DoubleType())
