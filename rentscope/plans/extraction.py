@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cards as K
+from rentscope.operators import history
 from rentscope.plans.outputs import job_output
 from rentscope.sources import pages as Pg
 from rentscope.sources import snapshots as Sn
@@ -100,6 +101,11 @@ def approx_distinct_listings_table(spark: SparkSession, data_dir: str) -> DataFr
     return Sn.approx_distinct_listings(Tb.read_listing_snapshots(spark, data_dir))
 
 
+def price_changes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repricing of listings across the stored snapshot runs."""
+    return history.price_changes(Tb.read_listing_snapshots(spark, data_dir))
+
+
 def snapshots_to_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sn.snapshots_to_staging(Tb.read_listing_snapshots(spark, data_dir))
 
