@@ -14,7 +14,8 @@ it; readers take, per key, the value of the latest batch.
 * ``stream_pages_to_snapshot``: pages are parsed as they arrive; each batch
   stores its parsed rows by run and rebuilds the snapshot of only the runs
   it touched, from all parsed rows of those runs, so attempts are chosen and
-  repeats cut in page order, not arrival order.
+  repeats cut in page order, not arrival order. A per-run row count is kept
+  alongside, so a run left without rows is hidden from the result.
 """
 
 from __future__ import annotations
@@ -136,6 +137,7 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
     parsed = K.parse_pages(Pg.usable_pages(pages, regions))
     parsed_dir = os.path.join(out, "parsed")
     snap_dir = os.path.join(out, "snapshot")
+    counts_dir = os.path.join(out, "run_rows")
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -144,12 +146,24 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
         touched = batch.select(*RUN).distinct()
         all_parsed = (spark.read.schema(S.PARSED_CARDS).parquet(parsed_dir)
                       .join(touched, RUN, "left_semi"))
-        Sn.write_snapshot(K.snapshot_from_parsed(all_parsed, regions), snap_dir)
+        snapshot = K.snapshot_from_parsed(all_parsed, regions).persist()
+        try:
+            Sn.write_snapshot(snapshot, snap_dir)
+            # Row counts of every touched run, 0 included, so that a run whose
+            # rows all disappeared is hidden from readers of the result.
+            counts = snapshot.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n_rows"))
+            _write_updates(counts_dir)(
+                touched.join(counts, RUN, "left")
+                .select(*RUN, F.coalesce("n_rows", F.lit(0)).alias("n_rows")), batch_id)
+        finally:
+            snapshot.unpersist()
 
     _run_until_caught_up(parsed, out, rebuild, "append")
     if not path_exists(spark, snap_dir):
         return spark.createDataFrame([], S.LISTING_SNAPSHOTS)
-    return Sn.read_snapshots(spark, snap_dir)
+    live = latest_per_key(spark, counts_dir, RUN).where(F.col("n_rows") > 0).select(*RUN)
+    return (Sn.read_snapshots(spark, snap_dir).join(live, RUN, "left_semi")
+            .select(*K.SNAPSHOT_ORDER))
 
 
 def stream_pages_to_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,22 @@ def test_count_stream_accepts_late_runs_without_double_counting(spark, data_root
     again = jobs.stream_snapshot_counts(spark, root, out, max_files=1)
     want = Sn.snapshot_counts(src)
     assert _as_set(got) == _as_set(want) == _as_set(again)
+
+
+def test_run_emptied_by_a_later_attempt_disappears(spark):
+    import datetime
+
+    from pagefixtures import URL, page
+    t0 = datetime.datetime(2025, 9, 1, 8, 0, 0)
+    url = URL.format(slug="avellaneda", n=1)
+    first = [(1, "avellaneda", "z1", 1, url, 200, t0, page(["5", "6"]))]
+    # A newer usable attempt of the same page without cards replaces it.
+    later = [(2, "avellaneda", "z1", 1, url, 200, t0 + datetime.timedelta(hours=3),
+              "<html><body></body></html>")]
+    root, files = _landing(spark, [first, later], S.LISTING_PAGES)
+    out = tempfile.mkdtemp(prefix="stream-empty-")
+    _arrive(files, root, 0)
+    assert jobs.stream_pages_to_snapshot(spark, root, regions_df(spark), out).count() == 2
+    _arrive(files, root, 1)
+    assert jobs.stream_pages_to_snapshot(spark, root, regions_df(spark), out).count() == 0
+    assert K.pages_to_snapshot(pages_df(spark, first + later), regions_df(spark)).count() == 0
