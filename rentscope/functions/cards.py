@@ -58,11 +58,12 @@ class Node:
 
     def iter(self) -> Iterator["Node"]:
         """Descendants in document order, excluding self."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+        stack = [c for c in reversed(self.children) if type(c) is Node]
         while stack:
             n = stack.pop()
             yield n
-            stack.extend(reversed([c for c in n.children if isinstance(c, Node)]))
+            if n.children:
+                stack.extend([c for c in reversed(n.children) if type(c) is Node])
 
     def text(self) -> str:
         out: list[str] = []
@@ -125,11 +126,22 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def _first_with_class(card: Node, cls: str) -> Node | None:
+WANTED_CLASSES = frozenset(c for _, c in FIELD_CLASSES + ICON_CLASSES)
+
+
+def _first_matches(card: Node) -> tuple[Node | None, dict]:
+    """The card's first anchor and first descendant per wanted class, in one walk."""
+    anchor = None
+    found: dict = {}
     for n in card.iter():
-        if cls in n.classes():
-            return n
-    return None
+        if anchor is None and n.tag == "a":
+            anchor = n
+        c = n.attrs.get("class")
+        if c:
+            for token in c.split():
+                if token in WANTED_CLASSES and token not in found:
+                    found[token] = n
+    return anchor, found
 
 
 def _value(node: Node | None, strip: bool) -> str | None:
@@ -140,14 +152,14 @@ def _value(node: Node | None, strip: bool) -> str | None:
 
 
 def card_fields(card: Node) -> dict:
-    anchor = next((n for n in card.iter() if n.tag == "a"), None)
+    anchor, found = _first_matches(card)
     row = {"has_anchor": anchor is not None,
            "id": anchor.attrs.get("data-item-card") if anchor is not None else None,
            "href": anchor.attrs.get("href") if anchor is not None else None}
     for name, cls in FIELD_CLASSES:
-        row[name] = _value(_first_with_class(card, cls), name not in UNSTRIPPED)
+        row[name] = _value(found.get(cls), name not in UNSTRIPPED)
     for name, cls in ICON_CLASSES:
-        icon = _first_with_class(card, cls)
+        icon = found.get(cls)
         span = None
         if icon is not None and icon.parent is not None:
             span = next((n for n in icon.parent.iter() if n.tag == "span"), None)
