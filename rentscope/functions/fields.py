@@ -50,7 +50,8 @@ def bedrooms_value(bedrooms_text: str | Column) -> Column:
 
 
 def bedrooms_is_fractional(bedrooms_text: str | Column) -> Column:
-    return before_first_space(bedrooms_text).rlike(r"^[0-9]*\.[0-9]+$")
+    """A bedroom count printed with a non-zero fractional part, such as '1.5'."""
+    return before_first_space(bedrooms_text).rlike(r"^[0-9]*\.[0-9]*[1-9][0-9]*$")
 
 
 def rooms_from_title(title: str | Column) -> Column:

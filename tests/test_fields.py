@@ -89,3 +89,11 @@ def test_split_location_matches_model(spark):
     b, s = fields.split_location(F.col("t"))
     got = [(r["b"], r["s"]) for r in df.select(b.alias("b"), s.alias("s")).collect()]
     assert got == [_split_model(t) for t in texts]
+
+
+@pytest.mark.parametrize("text,fractional", [
+    ("1.5 dorm.", True), (".5 dorm.", True), ("1.0 dorm.", False), ("2 dorm.", False),
+    ("Monoam.", False), ("1.50", True),
+])
+def test_fractional_bedrooms(spark, text, fractional):
+    assert _one(spark, fields.bedrooms_is_fractional, text) is fractional
