@@ -179,8 +179,6 @@ def parse_page(html: str | None) -> list[dict]:
 
 
 PAGE_COLUMNS = ("page_id", "region", "run_id", "page_no", "url", "fetched_at")
-CARD_FIELDS = ("has_anchor", "id", "href", "address", "title", "location_text", "price_text",
-               "currency", "expenses_text", "area_text", "bedrooms_text")
 
 
 def parse_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema

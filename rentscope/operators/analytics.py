@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from rentscope import profile as P
 from rentscope.operators import medians as M
 
-KPI_COLUMNS = ["n_listings", "median_rent", "median_price_m2", "median_area"]
-
-
 def dollar_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("currency") == F.lit("USD"))
 

@@ -26,6 +26,7 @@ from rentscope.functions import fields
 from rentscope.functions.text import col
 from rentscope.schemas import CARD_COLUMNS, PARSED_CARDS
 from rentscope.sources import pages as pagesrc
+from rentscope.sources.tables import small_side
 
 RUN = ["region", "run_id"]
 CARD_ORDER = ["page_no", "card_pos"]
@@ -112,7 +113,7 @@ def kept_card_flags(cards: DataFrame, regions: DataFrame,
     early stop and is the first card of its id; the first card of an id is
     never after a later one, so this equals the cut followed by first-seen.
     """
-    flags = pagesrc.small_side(regions.select("region", "dedup_ids"))
+    flags = small_side(regions.select("region", "dedup_ids"))
     marked = mark_repeats(cards, stop_after).join(flags, "region", "left")
     dedup = F.coalesce(F.col("dedup_ids"), F.lit(False))
     return marked.withColumns({

@@ -63,16 +63,12 @@ def fold_accents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.fold_accents(listings.load_listings(_staging(spark, data_dir)))
 
 
-def _folded(spark, data_dir):
-    return listings.fold_accents(listings.load_listings(_staging(spark, data_dir)))
-
-
 def standardize_neighborhood_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.standardize_neighborhood(_folded(spark, data_dir))
+    return listings.standardize_neighborhood(fold_accents_table(spark, data_dir))
 
 
 def standardize_city_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.standardize_city(_folded(spark, data_dir))
+    return listings.standardize_city(fold_accents_table(spark, data_dir))
 
 
 def standardize_geography_table(spark: SparkSession, data_dir: str) -> DataFrame:

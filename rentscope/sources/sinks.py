@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.session import checkpoint_dir
@@ -28,8 +26,3 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
-
-
-def run_folder(spark: SparkSession, base: str) -> str:
-    """A fresh folder name under ``base`` for one run's scratch output."""
-    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex}"

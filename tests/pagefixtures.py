@@ -35,8 +35,11 @@ def pages_rows():
     """
     t0 = datetime.datetime(2025, 9, 1, 8, 0, 0)
     s = datetime.timedelta(seconds=3)
-    caba = lambda n: URL.format(slug="capital-federal", n=n)
-    ave = lambda n: URL.format(slug="avellaneda", n=n)
+    def caba(n):
+        return URL.format(slug="capital-federal", n=n)
+
+    def ave(n):
+        return URL.format(slug="avellaneda", n=n)
     return [
         (1, "caba", "r1", 1, caba(1), 200, t0, page(["1", "2", "3"])),
         (2, "caba", "r1", 2, caba(2), 500, t0 + s, "<html>error</html>"),
