@@ -1,10 +1,12 @@
 """Listing cards of one search-result page.
 
-Pages are parsed with the standard library's tokenizer plus a small tree
-builder that applies the HTML5 rules the portal's markup relies on: void
+Pages are split into tags and text by one regular expression, and a small
+tree builder applies the HTML5 rules the portal's markup relies on: void
 elements, implied ends of ``p`` and ``li``, end tags that close open
-children, and comments and script text holding no elements. Spark's XML
-functions cannot be used because the pages are not well-formed XML.
+children, self-closing slashes ignored on ordinary elements, and comments
+and script or style text holding no elements. Entities are decoded with the
+standard library's HTML5 table. Spark's XML functions cannot be used
+because the pages are not well-formed XML.
 
 ``parse_page`` is the per-page helper; ``parse_batches`` runs it over Arrow
 batches inside ``mapInArrow``, so pages are parsed where they are read.
@@ -12,8 +14,9 @@ batches inside ``mapInArrow``, so pages are parsed where they are read.
 
 from __future__ import annotations
 
+import html as htmllib
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 
@@ -77,53 +80,78 @@ class Node:
         return "".join(out)
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
-        self.stack = [self.root]
-
-    def _in_scope(self, tag: str, extra: frozenset = frozenset()) -> int:
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                return i
-            if t in SCOPE_BOUNDARY or t in extra:
-                return -1
-        return -1
-
-    def _close_to(self, i: int) -> None:
-        del self.stack[i:]
-
-    def handle_starttag(self, tag, attrs):
+# One token per match: a comment, a raw-text element (script, style) with its
+# body, a declaration, an end tag or a start tag. Text lies between matches.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*>?"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S | re.I)
+ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+BUTTON = frozenset(("button",))
+LISTS = frozenset(("ul", "ol"))
+
+
+def _attrs(raw: str) -> dict:
+    out: dict = {}
+    for m in ATTR.finditer(raw):
+        name = m.group(1).lower()
+        if name not in out:
+            value = m.group(2) if m.group(2) is not None else (
+                m.group(3) if m.group(3) is not None else m.group(4))
+            out[name] = htmllib.unescape(value) if value else ""
+    return out
+
+
+def _in_scope(stack: list, tag: str, extra: frozenset) -> int:
+    for i in range(len(stack) - 1, 0, -1):
+        t = stack[i].tag
+        if t == tag:
+            return i
+        if t in SCOPE_BOUNDARY or t in extra:
+            return -1
+    return -1
+
+
+def build_tree(page: str) -> Node:
+    """The element tree of a page, as far as the card markup needs it."""
+    root = Node("#document", {}, None)
+    stack = [root]
+    pos = 0
+    for m in TOKEN.finditer(page):
+        if m.start() > pos:
+            stack[-1].children.append(htmllib.unescape(page[pos:m.start()]))
+        pos = m.end()
+        raw_tag, end_tag, start_tag = m.group(1), m.group(3), m.group(4)
+        if end_tag is not None:
+            tag = end_tag.lower()
+            extra = BUTTON if tag == "p" else (LISTS if tag == "li" else frozenset())
+            i = _in_scope(stack, tag, extra)
+            if i > 0:
+                del stack[i:]
+            continue
+        tag = (start_tag or raw_tag)
+        if tag is None:
+            continue
+        tag = tag.lower()
         if tag in CLOSES_P:
-            i = self._in_scope("p", frozenset(("button",)))
+            i = _in_scope(stack, "p", BUTTON)
             if i > 0:
-                self._close_to(i)
+                del stack[i:]
         if tag == "li":
-            i = self._in_scope("li", frozenset(("ul", "ol")))
+            i = _in_scope(stack, "li", LISTS)
             if i > 0:
-                self._close_to(i)
-        parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, parent)
+                del stack[i:]
+        parent = stack[-1]
+        node = Node(tag, _attrs(m.group(5) if start_tag is not None else m.group(2)), parent)
         parent.children.append(node)
-        if tag not in VOID:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
-
-    def handle_endtag(self, tag):
-        extra = frozenset(("button",)) if tag == "p" else (
-            frozenset(("ul", "ol")) if tag == "li" else frozenset())
-        i = self._in_scope(tag, extra)
-        if i > 0:
-            self._close_to(i)
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        if raw_tag is None and tag not in VOID:
+            stack.append(node)
+    if pos < len(page):
+        stack[-1].children.append(htmllib.unescape(page[pos:]))
+    return root
 
 
 WANTED_CLASSES = frozenset(c for _, c in FIELD_CLASSES + ICON_CLASSES)
@@ -171,10 +199,7 @@ def parse_page(html: str | None) -> list[dict]:
     """One dict per listing card of the page, in document order."""
     if not html:
         return []
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return [card_fields(n) for n in builder.root.iter()
+    return [card_fields(n) for n in build_tree(html).iter()
             if n.tag == "div" and CARD_CLASS in n.classes()]
 
 

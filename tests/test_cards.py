@@ -103,3 +103,37 @@ def test_cards_in_document_order():
         f'<div class="listing__item"><a data-item-card="{i}" href="/{i}"></a></div>'
         for i in range(5))
     assert [c["id"] for c in parse_page(html)] == ["0", "1", "2", "3", "4"]
+
+
+def test_parser_agrees_with_standard_library_tokenizer(data_root):
+    import os
+
+    import pyarrow.parquet as pq
+    from html_reference import reference_cards
+    pages = []
+    for scale in ("sf0.01", "odd"):
+        pages += pq.read_table(os.path.join(data_root, scale, "listing_pages.parquet"),
+                               columns=["html"]).column("html").to_pylist()
+    pages += pq.read_table(os.path.join(data_root, "sf0.001", "pages.parquet"),
+                           columns=["html"]).column("html").to_pylist()
+    assert len(pages) > 100
+    for page in pages:
+        assert parse_page(page) == reference_cards(page)
+
+
+def test_tokenizer_edge_cases():
+    from html_reference import reference_cards
+    pages = [
+        '<DIV CLASS="listing__item"><A HREF=/a?x=1&amp;y=2 data-item-card=7>x</A></DIV>',
+        '<div class="listing__item"><a href="/a" href="/b" data-item-card="1"></a></div>',
+        "<div class='listing__item'><a data-item-card='2' href='/q'><p class=\"card__title\">"
+        "a &lt; b &amp;&amp; c</p></a></div>",
+        '<div class="listing__item"><a data-item-card="3" href="/r"><br/><p/>'
+        '<p class="card__address">x<div>y</div></p></a></div>',
+        '<div class="listing__item"><style>.a{}</style><a data-item-card="4" href="/s">'
+        '<span class="card__title">T<script>var s="<div class=listing__item>";</script></span>'
+        '</a></div>',
+        'text < 3 and 4 > 2 <div class="listing__item"><a data-item-card="5" href="/t"></a>',
+    ]
+    for page in pages:
+        assert parse_page(page) == reference_cards(page), page
