@@ -7,6 +7,8 @@ report starts from stored Parquet instead of recomputing the cleaning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,17 +151,26 @@ def dashboard_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the clean table and every dashboard table; list what was written."""
+def dashboard_refresh_job(spark: SparkSession, data_dir: str, parallel_jobs: int = 4
+                          ) -> DataFrame:
+    """Rebuild the clean table and every dashboard table; list what was written.
+
+    The dashboard tables are small aggregates of the same published clean
+    table, so their Spark jobs are submitted from a few threads at once and
+    share the cluster instead of running one after another.
+    """
     clean = publish_table(_clean(spark, data_dir),
                           job_output(spark, "dashboard/clean_listings", data_dir))
-    written = []
-    for name, table in dashboard_tables(clean).items():
+
+    def publish(item):
+        name, table = item
         path = job_output(spark, f"dashboard/{name}", data_dir)
         back = publish_table(table, path)
-        written.append(back.select(F.lit(name).alias("table_name"),
-                                   F.lit(path).alias("path"),
-                                   F.count(F.lit(1)).alias("n_rows")))
+        return back.select(F.lit(name).alias("table_name"), F.lit(path).alias("path"),
+                           F.count(F.lit(1)).alias("n_rows"))
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(publish, dashboard_tables(clean).items()))
     out = written[0]
     for w in written[1:]:
         out = out.unionByName(w)
