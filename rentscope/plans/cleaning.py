@@ -144,3 +144,44 @@ def enrich_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_listings_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table as a lazy plan, without writing it."""
     return clean_listings(_staging(spark, data_dir))
+
+
+# DuckDB statement of the imputation summary, as the tail of the cleaning
+# chain in clean_listings.sql.
+IMPUTATION_SUMMARY_SQL = """
+, geo_joined AS (
+    SELECT d.area_m2, d.expenses, m.m_area_neigh, m.m_area_city, m.m_exp_neigh, m.m_exp_city
+    FROM geo_keyed d LEFT JOIN geo_medians m
+        ON d.city_key = m.city_key AND d.neighborhood_key IS NOT DISTINCT FROM m.neighborhood_key
+),
+bin_joined AS (
+    SELECT g.rooms, g.bedrooms, b.m_rooms, b.m_bedrooms
+    FROM area_binned g LEFT JOIN area_bin_medians b ON g.area_bin = b.area_bin
+)
+SELECT 'area_m2' AS column_name,
+       count(*) FILTER (WHERE area_m2 IS NOT NULL) AS n_observed,
+       count(*) FILTER (WHERE area_m2 IS NULL AND m_area_neigh IS NOT NULL) AS n_neighborhood,
+       count(*) FILTER (WHERE area_m2 IS NULL AND m_area_neigh IS NULL
+                        AND m_area_city IS NOT NULL) AS n_city,
+       0 AS n_area_bin,
+       count(*) FILTER (WHERE coalesce(area_m2, m_area_neigh, m_area_city) IS NULL) AS n_missing
+FROM geo_joined
+UNION ALL
+SELECT 'expenses',
+       count(*) FILTER (WHERE expenses IS NOT NULL),
+       count(*) FILTER (WHERE expenses IS NULL AND m_exp_neigh IS NOT NULL),
+       count(*) FILTER (WHERE expenses IS NULL AND m_exp_neigh IS NULL AND m_exp_city IS NOT NULL),
+       0,
+       count(*) FILTER (WHERE coalesce(expenses, m_exp_neigh, m_exp_city) IS NULL)
+FROM geo_joined
+UNION ALL
+SELECT 'rooms', count(*) FILTER (WHERE rooms IS NOT NULL), 0, 0,
+       count(*) FILTER (WHERE rooms IS NULL AND m_rooms IS NOT NULL),
+       count(*) FILTER (WHERE rooms IS NULL AND m_rooms IS NULL)
+FROM bin_joined
+UNION ALL
+SELECT 'bedrooms', count(*) FILTER (WHERE bedrooms IS NOT NULL), 0, 0,
+       count(*) FILTER (WHERE bedrooms IS NULL AND m_bedrooms IS NOT NULL),
+       count(*) FILTER (WHERE bedrooms IS NULL AND m_bedrooms IS NULL)
+FROM bin_joined
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from rentscope.plans import extraction, reports
+from rentscope.plans import cleaning, extraction, reports
 
 CLEAN_CHAIN_SQL = (Path(__file__).with_name("clean_listings.sql")).read_text()
 
@@ -37,6 +37,8 @@ def oracle_queries() -> dict[str, str]:
     out.update({name: chain_query(f"SELECT * FROM {step}") for name, step in STEP_ALIASES.items()})
     out.update({name: chain_query(tail) for name, tail in reports.REPORT_TAILS_SQL.items()})
     out["snapshots_to_clean"] = chain_query("SELECT * FROM clean_listings", True)
+    # The summary continues the chain's WITH list before its own select.
+    out["imputation_summary"] = CLEAN_CHAIN_SQL.rstrip() + cleaning.IMPUTATION_SUMMARY_SQL
     out["scan_pages"] = extraction.SCAN_PAGES_SQL
     out["page_manifest"] = extraction.PAGE_MANIFEST_SQL
     out["stream_page_manifest"] = extraction.PAGE_MANIFEST_SQL
