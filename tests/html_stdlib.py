@@ -1,5 +1,5 @@
 """A second tree builder on the standard library's HTML tokenizer, used as an
-independent reference for the page parser's regex tokenizer."""
+independent check of the page parser's regex tokenizer."""
 
 from html.parser import HTMLParser
 
@@ -7,7 +7,7 @@ from rentscope.functions.cards import (CARD_CLASS, CLOSES_P, SCOPE_BOUNDARY, VOI
                                        card_fields)
 
 
-class ReferenceBuilder(HTMLParser):
+class StdlibTreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
@@ -51,10 +51,10 @@ class ReferenceBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def reference_cards(page):
+def stdlib_cards(page):
     if not page:
         return []
-    b = ReferenceBuilder()
+    b = StdlibTreeBuilder()
     b.feed(page)
     b.close()
     return [card_fields(n) for n in b.root.iter() if n.tag == "div" and CARD_CLASS in n.classes()]

@@ -109,7 +109,7 @@ def test_parser_agrees_with_standard_library_tokenizer(data_root):
     import os
 
     import pyarrow.parquet as pq
-    from html_reference import reference_cards
+    from html_stdlib import stdlib_cards
     pages = []
     for scale in ("sf0.01", "odd"):
         pages += pq.read_table(os.path.join(data_root, scale, "listing_pages.parquet"),
@@ -118,11 +118,11 @@ def test_parser_agrees_with_standard_library_tokenizer(data_root):
                            columns=["html"]).column("html").to_pylist()
     assert len(pages) > 100
     for page in pages:
-        assert parse_page(page) == reference_cards(page)
+        assert parse_page(page) == stdlib_cards(page)
 
 
 def test_tokenizer_edge_cases():
-    from html_reference import reference_cards
+    from html_stdlib import stdlib_cards
     pages = [
         '<DIV CLASS="listing__item"><A HREF=/a?x=1&amp;y=2 data-item-card=7>x</A></DIV>',
         '<div class="listing__item"><a href="/a" href="/b" data-item-card="1"></a></div>',
@@ -136,4 +136,4 @@ def test_tokenizer_edge_cases():
         'text < 3 and 4 > 2 <div class="listing__item"><a data-item-card="5" href="/t"></a>',
     ]
     for page in pages:
-        assert parse_page(page) == reference_cards(page), page
+        assert parse_page(page) == stdlib_cards(page), page
