@@ -21,6 +21,7 @@ it; readers take, per key, the value of the latest batch.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,6 +132,24 @@ def stream_page_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Snapshot rows.
 
+_PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.\-]+$")
+
+
+def _parsed_rows_of(spark: SparkSession, parsed_dir: str, touched: DataFrame) -> DataFrame:
+    """Stored parsed rows of the touched runs only.
+
+    The touched runs of one micro-batch are few (bounded by the trigger
+    size), so their folders are named directly and only they are listed;
+    run names that would need path escaping fall back to a semi-join.
+    """
+    runs = [(r["region"], r["run_id"]) for r in touched.collect()]
+    reader = spark.read.schema(S.PARSED_CARDS).option("basePath", parsed_dir)
+    if runs and all(_PLAIN_VALUE.match(str(a)) and _PLAIN_VALUE.match(str(b)) for a, b in runs):
+        paths = [os.path.join(parsed_dir, f"region={a}", f"run_id={b}") for a, b in runs]
+        return reader.parquet(*paths)
+    return reader.parquet(parsed_dir).join(touched, RUN, "left_semi")
+
+
 def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: DataFrame, out: str,
                              max_files: int | None = None) -> DataFrame:
     pages = _stream(spark, pages_path, S.LISTING_PAGES, max_files)
@@ -144,8 +163,7 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*RUN, BATCH).parquet(parsed_dir))
         touched = batch.select(*RUN).distinct()
-        all_parsed = (spark.read.schema(S.PARSED_CARDS).parquet(parsed_dir)
-                      .join(touched, RUN, "left_semi"))
+        all_parsed = _parsed_rows_of(spark, parsed_dir, touched)
         snapshot = K.snapshot_from_parsed(all_parsed, regions).persist()
         try:
             Sn.write_snapshot(snapshot, snap_dir)
