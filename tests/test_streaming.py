@@ -106,3 +106,15 @@ def test_run_emptied_by_a_later_attempt_disappears(spark):
     _arrive(files, root, 1)
     assert jobs.stream_pages_to_snapshot(spark, root, regions_df(spark), out).count() == 0
     assert K.pages_to_snapshot(pages_df(spark, first + later), regions_df(spark)).count() == 0
+
+
+def test_snapshot_stream_equals_batch_on_stored_pages(spark, data_root):
+    from rentscope.plans import extraction
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="stream-stored-")
+    got = jobs.stream_pages_to_snapshot(
+        spark, os.path.join(data_dir, "listing_pages.parquet"),
+        spark.read.parquet(os.path.join(data_dir, "search_regions.parquet")), out)
+    want = extraction.snapshot_view(spark, data_dir)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()),
+                                                                 key=repr)
