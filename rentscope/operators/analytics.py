@@ -171,6 +171,10 @@ def scatter_with_fit(clean: DataFrame) -> DataFrame:
                     (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted")))
 
 
-def preview(df: DataFrame, order: Sequence[str], n: int = 100) -> DataFrame:
-    """The first ``n`` rows in a fixed order, NULLs first in every column."""
+def preview(df: DataFrame, order: Sequence[str], n: int = 100, last: bool = False) -> DataFrame:
+    """The first (or, with ``last``, the final) ``n`` rows in a fixed order,
+    NULLs first in every column. Spark plans it as a top-k per task merged
+    on one task, which holds only ``n`` rows."""
+    if last:
+        return df.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(n)
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)

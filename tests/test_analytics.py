@@ -74,3 +74,10 @@ def test_empty_input_kpis(spark):
 def test_zone_shares_sum_to_one(spark):
     rows = A.zone_summary(_clean(spark, POINTS)).collect()
     assert math.isclose(sum(r["share"] for r in rows), 1.0)
+
+
+def test_preview_first_and_last(spark):
+    df = _clean(spark, POINTS)
+    first = [r["id"] for r in A.preview(df, ["id"], 2).collect()]
+    last = [r["id"] for r in A.preview(df, ["id"], 2, last=True).collect()]
+    assert first == [0, 1] and sorted(last) == [4, 5]
