@@ -159,13 +159,17 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
     counts_dir = os.path.join(out, "run_rows")
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*RUN, BATCH).parquet(parsed_dir))
-        touched = batch.select(*RUN).distinct()
-        all_parsed = _parsed_rows_of(spark, parsed_dir, touched)
-        snapshot = K.snapshot_from_parsed(all_parsed, regions).persist()
+        # The batch is used three times (stored, its runs listed, joined), so
+        # it is kept for the batch instead of parsing its pages again.
+        batch = batch.persist()
+        snapshot = None
         try:
+            (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*RUN, BATCH).parquet(parsed_dir))
+            touched = batch.select(*RUN).distinct()
+            all_parsed = _parsed_rows_of(spark, parsed_dir, touched)
+            snapshot = K.snapshot_from_parsed(all_parsed, regions).persist()
             Sn.write_snapshot(snapshot, snap_dir)
             # Row counts of every touched run, 0 included, so that a run whose
             # rows all disappeared is hidden from readers of the result.
@@ -174,7 +178,9 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
                 touched.join(counts, RUN, "left")
                 .select(*RUN, F.coalesce("n_rows", F.lit(0)).alias("n_rows")), batch_id)
         finally:
-            snapshot.unpersist()
+            if snapshot is not None:
+                snapshot.unpersist()
+            batch.unpersist()
 
     _run_until_caught_up(parsed, out, rebuild, "append")
     if not path_exists(spark, snap_dir):
