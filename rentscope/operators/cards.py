@@ -69,20 +69,24 @@ def extract_cards(pages: DataFrame, regions: DataFrame) -> DataFrame:
     return cards_of(latest_attempt_cards(parsed)).select(*CARD_COLUMNS)
 
 
-def mark_repeats(cards: DataFrame, stop_after: int = P.DEFAULT.repeat_run_stop) -> DataFrame:
+def mark_repeats(cards: DataFrame, stop_after: int = P.DEFAULT.repeat_run_stop,
+                 with_ads: bool = False) -> DataFrame:
     """Flags for anchored cards: ``_repeat`` (id seen earlier in the run) and
     ``_stopped`` (at or after the card where the run of consecutive repeats
     reaches ``stop_after``).
 
-    Ids compare as exact text with NULL as one value; cards without an anchor
-    are left out first, so they neither count nor reset the run.
+    Ids compare as exact text with NULL as one value. Cards without an anchor
+    neither count nor reset the run: every window is also partitioned by
+    ``has_anchor``, so anchored cards are consecutive within their partition.
+    With ``with_ads`` the cards without an anchor are kept (their flags mean
+    nothing), so that one pass can also count them.
     """
-    anchored = cards.where(F.col("has_anchor"))
-    by_id = Window.partitionBy(*RUN, "id").orderBy(*CARD_ORDER)
-    ordered = Window.partitionBy(*RUN).orderBy(*CARD_ORDER)
+    rows = cards if with_ads else cards.where(F.col("has_anchor"))
+    by_id = Window.partitionBy(*RUN, "has_anchor", "id").orderBy(*CARD_ORDER)
+    ordered = Window.partitionBy(*RUN, "has_anchor").orderBy(*CARD_ORDER)
     last_n = ordered.rowsBetween(-(stop_after - 1), Window.currentRow)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (anchored
+    return (rows
             .withColumn("_repeat", (F.row_number().over(by_id) > 1).cast("int"))
             .withColumn("_hit", (F.sum("_repeat").over(last_n) >= stop_after).cast("int"))
             .withColumn("_stopped", F.max("_hit").over(so_far) > 0)
@@ -105,20 +109,23 @@ def first_seen_ids(cards: DataFrame) -> DataFrame:
 
 
 def kept_card_flags(cards: DataFrame, regions: DataFrame,
-                    stop_after: int = P.DEFAULT.repeat_run_stop) -> DataFrame:
+                    stop_after: int = P.DEFAULT.repeat_run_stop, with_ads: bool = False
+                    ) -> DataFrame:
     """Anchored cards with ``_kept`` (the region's repeat rule keeps it) and
     ``_stopped`` (the early stop dropped it).
 
     Where the region drops repeats, a card is kept when it is before the
     early stop and is the first card of its id; the first card of an id is
     never after a later one, so this equals the cut followed by first-seen.
+    Cards without an anchor (kept only ``with_ads``) are never kept.
     """
     flags = small_side(regions.select("region", "dedup_ids"))
-    marked = mark_repeats(cards, stop_after).join(flags, "region", "left")
+    marked = mark_repeats(cards, stop_after, with_ads).join(flags, "region", "left")
     dedup = F.coalesce(F.col("dedup_ids"), F.lit(False))
+    anchored = F.col("has_anchor")
     return marked.withColumns({
-        "_stopped": dedup & F.col("_stopped"),
-        "_kept": ~dedup | (~F.col("_stopped") & (F.col("_repeat") == 0)),
+        "_stopped": anchored & dedup & F.col("_stopped"),
+        "_kept": anchored & (~dedup | (~F.col("_stopped") & (F.col("_repeat") == 0))),
     }).drop("dedup_ids")
 
 

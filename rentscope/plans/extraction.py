@@ -118,14 +118,15 @@ def crawl_run_report(pages: DataFrame, regions: DataFrame) -> DataFrame:
                            regions).groupBy(*RUN).agg(F.count(F.lit(1)).alias("pages_usable"))
     failed = (Pg.page_manifest(pages, regions).where(F.col("is_missing"))
               .groupBy(*RUN).agg(F.count(F.lit(1)).alias("pages_failed")))
-    cards = K.extract_cards(pages, regions)
-    found = cards.groupBy(*RUN).agg(F.count_if(F.col("has_anchor")).alias("cards"),
-                                    F.count_if(~F.col("has_anchor")).alias("ads"))
-    kept = (K.kept_card_flags(cards, regions).groupBy(*RUN)
-            .agg(F.count_if(F.col("_kept")).alias("cards_kept"),
-                 F.max(F.col("_stopped").cast("int")).alias("_stopped")))
+    # One pass over the parsed cards counts cards, ads and kept cards.
+    cards = (K.kept_card_flags(K.extract_cards(pages, regions), regions, with_ads=True)
+             .groupBy(*RUN)
+             .agg(F.count_if(F.col("has_anchor")).alias("cards"),
+                  F.count_if(~F.col("has_anchor")).alias("ads"),
+                  F.count_if(F.col("_kept")).alias("cards_kept"),
+                  F.max(F.col("_stopped").cast("int")).alias("_stopped")))
     out = stored
-    for t in (usable, failed, found, kept):
+    for t in (usable, failed, cards):
         out = out.join(t, RUN, "left")
     counts = ["pages_usable", "pages_failed", "cards", "ads", "cards_kept"]
     return out.select(*RUN, "pages_stored",
