@@ -70,3 +70,11 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def profile_regions(spark: SparkSession, regions=None, max_pages: int = 50) -> DataFrame:
+    """A search_regions table from a profile's region list, for crawls that
+    keep their region settings in code rather than in a table."""
+    from rentscope import profile
+    rows = [(tag, slug, dedup, max_pages) for tag, slug, dedup in (regions or profile.REGIONS)]
+    return spark.createDataFrame(rows, TABLES["search_regions"])

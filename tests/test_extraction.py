@@ -70,3 +70,12 @@ def test_cardless_pages_give_no_rows(spark, data_root):
                        F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
                        "html")
     assert K.extract_cards(pages, regions_df(spark)).count() == 0
+
+
+def test_profile_regions_match_the_region_table(spark, data_root):
+    import os
+
+    from rentscope.sources import tables
+    stored = tables.read_search_regions(spark, os.path.join(data_root, "sf0.001"))
+    built = tables.profile_regions(spark)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, built.collect()))
