@@ -13,6 +13,7 @@ signature value are compared by their full shingle sets.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,17 +91,37 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = SHINGLE, containe
     id are left out; rows that repeat an id are searched one by one.
     """
     texts = texts_of(docs, id_col, text_col)
-    items = texts_of(items, item_id_col, item_text_col).withColumnRenamed("doc_id", "item_id")
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
+    for part in item_sets(items, words, item_id_col, item_text_col):
+        found = found.union(_search(texts, part, words, contained))
+    return found
+
+
+def item_sets(items: DataFrame, words: int, id_col: str, text_col: str) -> Iterator[Items]:
+    """The items in parts of at most about ITEM_BYTES of text."""
+    items = texts_of(items, id_col, text_col)
     passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / ITEM_BYTES))
-    found = None
     for i in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).distinct().collect()
+        rows = items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes)) == i).distinct().collect()
         sets = shingle_sets([r["text"].encode() for r in rows], words)
-        kept = [(r["item_id"], s) for r, s in zip(rows, sets) if len(s)]
+        kept = [(r["doc_id"], s) for r, s in zip(rows, sets) if len(s)]
         if kept:
-            part = _search(texts, Items(*map(list, zip(*kept))), words, contained)
-            found = part if found is None else found.union(part)
-    return found if found is not None else docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
+            yield Items(*map(list, zip(*kept)))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, words: int = SHINGLE, contained: float = CONTAINED,
+                  text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of docs, with all their columns, that hold no item as find_leaks defines it."""
+    for part in item_sets(items, words, item_id_col, item_text_col):
+        shared = docs.sparkSession.sparkContext.broadcast(part)
+
+        def clean(batches, shared=shared):
+            for b in batches:
+                sets = shingle_sets([t or b"" for t in buffers(b.column(text_col))], words)
+                yield b.filter(pa.array([not len(s) or not shared.value.inside(s, contained) for s in sets], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def _search(texts: DataFrame, items: Items, words: int, contained: float) -> DataFrame:

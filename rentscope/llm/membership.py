@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +28,14 @@ def _places(ids: np.ndarray, size: int) -> list[np.ndarray]:
     return [(x % np.uint64(size * 8)).astype(np.int64) for x in (mixed >> np.uint64(32), mixed & np.uint64(0xFFFFFFFF))]
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame, size: int = FILTER_BYTES) -> DataFrame:
-    """(doc_id, text) rows of docs whose doc_id is in ids, a table of one long column of distinct ids."""
-    spark, column = docs.sparkSession, ids.columns[0]
-
+def _bitmap(ids: DataFrame, size: int) -> Broadcast:
+    """The filter of a table's single column of ids, filled by its tasks and merged piece by piece."""
     def fill(batches):
         bits = np.zeros(size * 8, bool)
         for b in batches:
             for p in _places(b.column(0).to_numpy(), size):
                 bits[p] = True
-        parts = [zlib.compress(np.packbits(x).tobytes(), 1) for x in np.split(bits, PIECES) if True]
+        parts = [zlib.compress(np.packbits(x).tobytes(), 1) for x in np.split(bits, PIECES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(parts, pa.binary())],
                                          names=["piece", "bits"])
 
@@ -46,17 +45,36 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame, size: int = FILTER_BYTES) ->
             total |= np.frombuffer(zlib.decompress(part.as_py()), np.uint8)
         return pa.table({"piece": table["piece"][:1], "bits": pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())})
 
-    pieces = (ids.select(F.col(column).cast("long")).mapInArrow(fill, "piece int, bits binary")
+    pieces = (ids.select(F.col(ids.columns[0]).cast("long")).mapInArrow(fill, "piece int, bits binary")
               .groupBy("piece").applyInArrow(merge, "piece int, bits binary").collect())
     filled = {r["piece"]: zlib.decompress(r["bits"]) for r in pieces}
-    shared = spark.sparkContext.broadcast(b"".join(filled.get(i, bytes(size // PIECES)) for i in range(PIECES)))
+    return ids.sparkSession.sparkContext.broadcast(
+        b"".join(filled.get(i, bytes(size // PIECES)) for i in range(PIECES)))
 
+
+def _sifted(docs: DataFrame, bitmap: Broadcast, size: int, inside: bool, id_col: str) -> DataFrame:
+    """The rows whose id may be in the filter, or those whose id surely isn't. A null id is in none."""
     def sift(batches):
-        bits = np.frombuffer(shared.value, np.uint8)
+        bits = np.frombuffer(bitmap.value, np.uint8)
         for b in batches:
-            keep = np.ones(b.num_rows, bool)
-            for p in _places(b.column("doc_id").to_numpy(), size):
-                keep &= (bits[p >> 3] >> (7 - (p & 7)).astype(np.uint8) & 1).astype(bool)
-            yield b.filter(pa.array(keep))
+            ids = b.column(id_col).cast(pa.int64())
+            found = ids.is_valid().to_numpy(zero_copy_only=False)
+            for p in _places(ids.fill_null(0).to_numpy(), size):
+                found &= (bits[p >> 3] >> (7 - (p & 7)).astype(np.uint8) & 1).astype(bool)
+            yield b.filter(pa.array(found == inside))
+
+    return docs.mapInArrow(sift, docs.schema)
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame, size: int = FILTER_BYTES) -> DataFrame:
+    """Rows of docs whose doc_id is in ids, a table of one column of ids."""
+    found = _sifted(docs, _bitmap(ids, size), size, True, "doc_id")
+    return found.join(ids.select(F.col(ids.columns[0]).alias("doc_id")), "doc_id", "left_semi")
+
 
-    return docs.mapInArrow(sift, docs.schema).join(ids.select(F.col(column).alias("doc_id")), "doc_id", "left_semi")
+def rows_without_ids(docs: DataFrame, ids: DataFrame, size: int = FILTER_BYTES, id_col: str = "doc_id") -> DataFrame:
+    """Rows of docs, with all their columns, whose id is null or not in ids."""
+    bitmap = _bitmap(ids, size)
+    unsure = _sifted(docs, bitmap, size, True, id_col)
+    ids = ids.select(F.col(ids.columns[0]).alias("__id"))
+    return _sifted(docs, bitmap, size, False, id_col).union(unsure.join(ids, unsure[id_col] == ids["__id"], "left_anti"))
