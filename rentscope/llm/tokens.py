@@ -11,14 +11,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 VOCABULARY = "byte_bpe_50k.json"
 
-#: Distinct parts that a process remembers before it starts afresh.
-MOST_PARTS = 1_000_000
+#: Distinct parts that a process remembers, and how many it keeps when there are more.
+MOST_PARTS, KEPT_PARTS = 1_000_000, 500_000
 #: Characters of text encoded at a time; a longer text is encoded alone.
 PORTION = 1 << 21
 
@@ -35,7 +36,7 @@ class _Rows(dict):
     """Row number of each part met so far; new parts are noted for encoding."""
 
     def __init__(self, lead: str, new: list[str]):
-        self.lead, self.new, self.seen = lead, new, 0
+        self.lead, self.new = lead, new
 
     def __missing__(self, part: str) -> int:
         self[part] = row = len(self.new)
@@ -49,12 +50,19 @@ class Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ",."}
         self.parts: list[str] = []
         self.first, self.rest = _Rows("", self.parts), _Rows(" ", self.parts)
-        self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.ids, self.sizes, self.starts = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the parts met first, among which are the frequent ones."""
+        del self.parts[KEPT_PARTS:]
+        for rows in (self.first, self.rest):
+            for part in [p for p, row in rows.items() if row >= KEPT_PARTS]:
+                del rows[part]
+        self.sizes, self.starts = self.sizes[:KEPT_PARTS], self.starts[:KEPT_PARTS]
+        self.ids = self.ids[:int(self.sizes.sum())]
 
     def _learn(self) -> None:
         """Encode the parts that have no ids yet. A closing comma or full stop is a token of its own."""
@@ -67,17 +75,16 @@ class Encoder:
             if part[0:1] == " " and part[-1] in ",." and part[-2].isalpha():
                 bases[row] = lookup[part[1:-1]], part[-1]
         whole = [r for r in range(known, len(self.parts)) if r not in bases]
-        marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ",."}
-        found = {r: e.ids for r, e in zip(whole, self.tokenizer.encode_batch_fast(
-            [self.parts[r] for r in whole], add_special_tokens=False))}
-        starts = np.cumsum(self.sizes) - self.sizes
+        lists = [[]] * (len(self.parts) - known)
+        for row, found in zip(whole, self.tokenizer.encode_batch_fast([self.parts[r] for r in whole], add_special_tokens=False)):
+            lists[row - known] = found.ids
         for row, (base, mark) in bases.items():
-            ids = found[base] if base >= known else self.ids[starts[base]:starts[base] + self.sizes[base]].tolist()
-            found[row] = ids + marks[mark]
-        lists = [found[r] for r in range(known, len(self.parts))]
+            ids = lists[base - known] if base >= known else self.ids[self.starts[base]:self.starts[base] + self.sizes[base]].tolist()
+            lists[row - known] = ids + self.marks[mark]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(sizes.sum()))
-        self.ids, self.sizes = np.concatenate([self.ids, flat]), np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
@@ -92,7 +99,7 @@ class Encoder:
         self._learn()
         rows = np.array(rows, np.int64)
         sizes = self.sizes[rows]
-        starts = (np.cumsum(self.sizes) - self.sizes)[rows]
+        starts = self.starts[rows]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         at = np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
