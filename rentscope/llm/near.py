@@ -29,9 +29,12 @@ from rentscope.llm.shingles import COORDINATES, minwise, whole_sets
 #: Independent trees. A pair at the threshold meets in a tree with a chance of about 0.75, so ten miss one in a million.
 TREES = 10
 #: Documents of a node that are compared exhaustively.
-SMALL = 128
-#: Shares of equal tokens from which documents are grouped, and from which one needs no further branching.
-GROUPED, ABSORBED = 0.5, 0.85
+SMALL = 256
+#: Share of equal tokens from which documents of a small node are grouped.
+GROUPED = 0.5
+#: Shares from which a document is grouped with a pivot, and from which it needs no further branching. What is
+#: linked with an absorbed document differs from the pivot by a fifth more at most, and so is grouped too.
+NEAR_PIVOT, ABSORBED = 0.35, 0.65
 #: Documents of a group whose full sets meet in one task.
 CELL = 4096
 
@@ -135,7 +138,7 @@ def rough_groups(sketches: DataFrame, trees: int = TREES, small: int = SMALL) ->
     spark, links = sketches.sparkSession, []
     nodes = sketches.select("doc_id", "sketch").mapInArrow(_roots(trees), "node long, doc_id long")
     while True:
-        shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("doc_id", "node").alias("h"), "doc_id"))["doc_id"].alias("pivot")).where("size > 1")
+        shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
         met = cut(nodes.join(shared, "node").join(sketches.select("doc_id", "sketch"), "doc_id"))
         few, large = met.agg(F.count(F.when(F.col("size") <= small, 1)), F.count(F.when(F.col("size") > small, 1))).first()
         if few:
@@ -147,7 +150,7 @@ def rough_groups(sketches: DataFrame, trees: int = TREES, small: int = SMALL) ->
         pivots = met.where("doc_id = pivot").select("node", F.col("sketch").alias("pivot_sketch")).distinct()
         compared = cut(met.join(pivots, "node").mapInArrow(
             _with_pivot, "node long, doc_id long, pivot long, sketch binary, share double"))
-        links.append(compared.where(F.col("share") >= GROUPED).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+        links.append(compared.where(F.col("share") >= NEAR_PIVOT).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
         nodes = compared.where(F.col("share") < ABSORBED).select("node", "doc_id", "sketch").mapInArrow(_branch, "node long, doc_id long")
     found = spark.createDataFrame([], "a long, b long")
     for part in links:
