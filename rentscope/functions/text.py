@@ -47,18 +47,18 @@ def empty_to_null(c: str | Column) -> Column:
 def digits_to_long(c: str | Column) -> Column:
     """bigint when the text is one or more ASCII digits that fit, else NULL."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def digits_to_int(c: str | Column) -> Column:
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def decimal_to_double(c: str | Column) -> Column:
     """double when the text is digits with at most one inner '.', else NULL."""
     c = col(c)
-    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?\z"), c.try_cast("double"))
 
 
 def before_first_space(c: str | Column) -> Column:

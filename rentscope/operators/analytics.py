@@ -134,8 +134,14 @@ def _fit_rows(clean: DataFrame) -> DataFrame:
                     F.col("price").cast("double").alias("y")))
 
 
+def _varies(c: str) -> Column:
+    """Whether a group holds different values. Merged moments of equal values may differ from zero by rounding."""
+    return F.min(c) < F.max(c)
+
+
 def _corr_aggs():
-    r = F.try_divide(F.covar_samp("y", "x"), F.stddev_samp("x") * F.stddev_samp("y"))
+    r = F.when(_varies("x") & _varies("y"),
+               F.try_divide(F.covar_samp("y", "x"), F.stddev_samp("x") * F.stddev_samp("y")))
     # least/greatest skip NULLs, so the clip to [-1, 1] applies only to a value.
     clipped = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
     return [F.count(F.lit(1)).alias("n"), clipped.alias("r")]
@@ -157,8 +163,8 @@ def price_size_regression(clean: DataFrame, keys: Sequence[str] = ("state",)) ->
     """Least-squares line of rent on area per group."""
     return (_fit_rows(clean).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.regr_slope("y", "x").alias("slope"),
-                 F.regr_intercept("y", "x").alias("intercept")))
+                 F.when(_varies("x"), F.regr_slope("y", "x")).alias("slope"),
+                 F.when(_varies("x"), F.regr_intercept("y", "x")).alias("intercept")))
 
 
 def scatter_with_fit(clean: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from rentscope.functions import fields
 from rentscope.functions.text import col
 from rentscope.schemas import CARD_COLUMNS, PARSED_CARDS
 from rentscope.sources import pages as pagesrc
-from rentscope.sources.tables import small_side
 
 RUN = ["region", "run_id"]
 CARD_ORDER = ["page_no", "card_pos"]
@@ -119,7 +118,7 @@ def kept_card_flags(cards: DataFrame, regions: DataFrame,
     never after a later one, so this equals the cut followed by first-seen.
     Cards without an anchor (kept only ``with_ads``) are never kept.
     """
-    flags = small_side(regions.select("region", "dedup_ids"))
+    flags = regions.select("region", "dedup_ids")
     marked = mark_repeats(cards, stop_after, with_ads).join(flags, "region", "left")
     dedup = F.coalesce(F.col("dedup_ids"), F.lit(False))
     anchored = F.col("has_anchor")

@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def listing_lifetime(snapshot: DataFrame) -> DataFrame:
+    """First and last capture of each listing id, the runs it appears in and the days between.
+
+    Rows without an id, or with an empty one, belong to no listing.
+    """
+    days = F.timestamp_diff("MICROSECOND", F.col("first_capture"), F.col("last_capture")) / F.lit(86_400e6)
+    return (snapshot.where("id != ''").groupBy("id")
+            .agg(F.min("fecha_scrape").alias("first_capture"), F.max("fecha_scrape").alias("last_capture"),
+                 F.count_distinct("region", "run_id").alias("n_runs"))
+            .withColumn("days_published", days))
+
+
 def price_changes(snapshot: DataFrame) -> DataFrame:
     """Each capture of a listing whose rent differs from its previous capture.
 

@@ -106,6 +106,11 @@ def price_changes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_changes(Tb.read_listing_snapshots(spark, data_dir))
 
 
+def listing_lifetime_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each listing stayed published, over the stored snapshot runs."""
+    return history.listing_lifetime(Tb.read_listing_snapshots(spark, data_dir))
+
+
 def snapshots_to_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sn.snapshots_to_staging(Tb.read_listing_snapshots(spark, data_dir))
 

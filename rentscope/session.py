@@ -51,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Where jobs write their tables: the configured output folder, else a
-    folder under the checkpoint directory."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(checkpoint_dir(spark),
-                                                                 "rentscope-tables")
+    folder under the configured checkpoint directory, the same for every application."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(
+        spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "rentscope-tables")
     return os.path.join(root, *parts)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import profile as P
-from rentscope.sources.tables import small_side
 
 RUN = ["region", "run_id"]
 PAGE = ["region", "run_id", "page_no"]
@@ -26,7 +25,7 @@ def is_usable() -> F.Column:
 
 def with_region_config(pages: DataFrame, regions: DataFrame) -> DataFrame:
     """Pages of configured regions, with the region's settings attached."""
-    config = small_side(regions.select("region", "slug", "dedup_ids", "max_pages"))
+    config = regions.select("region", "slug", "dedup_ids", "max_pages")
     return pages.join(config, "region")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentscope import profile as P
 from rentscope import schemas as S
-from rentscope.functions.text import empty_to_null
+from rentscope.functions.text import digits_to_long, empty_to_null
 
 RUN = ["region", "run_id"]
 FILE_COLUMNS = [f.name for f in S.SNAPSHOT_FIELDS]
@@ -91,7 +91,7 @@ def snapshots_to_staging(snapshot: DataFrame) -> DataFrame:
     s = snapshot.withColumns(text)
     city_barrio = F.col("barrio").isNotNull() & F.col("sub_barrio").isNull()
     return s.select(
-        F.when(F.col("id").rlike("^[0-9]+$"), F.col("id").try_cast("bigint")).alias("id"),
+        digits_to_long("id").alias("id"),
         "link",
         F.col("direccion").alias("address"),
         F.col("titulo").alias("title"),

@@ -1,4 +1,4 @@
-"""Readers of the input tables with fixed schemas, and size-checked broadcast.
+"""Readers of the input tables with fixed schemas.
 
 Every reader names its schema, so a file with extra or reordered columns
 reads the same and nothing is inferred. Column pruning and filters of later
@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentscope import schemas as S
 
@@ -26,23 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives as fewer splits than the cluster has cores.
-
-    A small table stored as one file is read by one task, so every per-row
-    step before the first shuffle (page parsing, text rules) would run on
-    one core. Such an input is redistributed round-robin. An input of many
-    splits, as every large table is, is returned unchanged and pays no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return df if name == "search_regions" else spread_small_input(df)
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_search_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +45,6 @@ def read_staging_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_listings")
 
 
-def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a lookup table, only after checking its size.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is
-    returned unhinted, so the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def profile_regions(spark: SparkSession, regions=None, max_pages: int = 50) -> DataFrame:
     """A search_regions table from a profile's region list, for crawls that
     keep their region settings in code rather than in a table."""

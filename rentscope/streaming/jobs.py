@@ -21,10 +21,10 @@ it; readers take, per key, the value of the latest batch.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rentscope import schemas as S
 from rentscope.operators import cards as K
@@ -86,9 +86,9 @@ def _write_updates(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
     """Per key, the row of the latest batch that updated it."""
-    updates = spark.read.parquet(path)
+    updates = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])).parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return (updates.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn", BATCH))
@@ -102,7 +102,7 @@ def stream_snapshot_counts(spark: SparkSession, snapshots_path: str, out: str,
     counts = rows.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n"))
     updates = os.path.join(out, "updates")
     _run_until_caught_up(counts, out, _write_updates(updates), "update")
-    return latest_per_key(spark, updates, RUN).select(*RUN, "n")
+    return latest_per_key(spark, updates, RUN, counts.schema).select(*RUN, "n")
 
 
 def stream_snapshot_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def stream_page_manifest(spark: SparkSession, pages_path: str, regions: DataFram
     stats = Pg.page_stats(pages, regions)
     updates = os.path.join(out, "page_stats")
     _run_until_caught_up(stats, out, _write_updates(updates), "update")
-    current = latest_per_key(spark, updates, Pg.PAGE)
+    current = latest_per_key(spark, updates, Pg.PAGE, stats.schema)
     return Pg.manifest_from_stats(current)
 
 
@@ -132,22 +132,14 @@ def stream_page_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Snapshot rows.
 
-_PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.\-]+$")
+#: Rows that the snapshot of each touched run has after a batch.
+RUN_ROWS = StructType([*(StructField(c, StringType()) for c in RUN), StructField("n_rows", LongType())])
 
 
 def _parsed_rows_of(spark: SparkSession, parsed_dir: str, touched: DataFrame) -> DataFrame:
-    """Stored parsed rows of the touched runs only.
-
-    The touched runs of one micro-batch are few (bounded by the trigger
-    size), so their folders are named directly and only they are listed;
-    run names that would need path escaping fall back to a semi-join.
-    """
-    runs = [(r["region"], r["run_id"]) for r in touched.collect()]
-    reader = spark.read.schema(S.PARSED_CARDS).option("basePath", parsed_dir)
-    if runs and all(_PLAIN_VALUE.match(str(a)) and _PLAIN_VALUE.match(str(b)) for a, b in runs):
-        paths = [os.path.join(parsed_dir, f"region={a}", f"run_id={b}") for a, b in runs]
-        return reader.parquet(*paths)
-    return reader.parquet(parsed_dir).join(touched, RUN, "left_semi")
+    """Stored parsed rows of the touched runs; the join prunes the folders of other runs."""
+    return (spark.read.schema(S.PARSED_CARDS).option("basePath", parsed_dir).parquet(parsed_dir)
+            .join(touched, RUN, "left_semi"))
 
 
 def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: DataFrame, out: str,
@@ -185,7 +177,7 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
     _run_until_caught_up(parsed, out, rebuild, "append")
     if not path_exists(spark, snap_dir):
         return spark.createDataFrame([], S.LISTING_SNAPSHOTS)
-    live = latest_per_key(spark, counts_dir, RUN).where(F.col("n_rows") > 0).select(*RUN)
+    live = latest_per_key(spark, counts_dir, RUN, RUN_ROWS).where(F.col("n_rows") > 0).select(*RUN)
     return (Sn.read_snapshots(spark, snap_dir).join(live, RUN, "left_semi")
             .select(*K.SNAPSHOT_ORDER))
 

@@ -81,3 +81,12 @@ def test_preview_first_and_last(spark):
     first = [r["id"] for r in A.preview(df, ["id"], 2).collect()]
     last = [r["id"] for r in A.preview(df, ["id"], 2, last=True).collect()]
     assert first == [0, 1] and sorted(last) == [4, 5]
+
+
+def test_constant_area_has_no_correlation_or_line(spark):
+    rows = [("USD", 300.0 + 7.1 * i, 15.0, "GBA") for i in range(22)]
+    clean = (spark.createDataFrame(rows, "currency string, price double, area_m2 double, state string")
+             .selectExpr("*", "1L AS id", "'x' AS city", "CAST(NULL AS string) AS comuna").repartition(2))
+    assert A.price_size_correlation(clean).select("n", "r", "r2").first() == (22, None, None)
+    assert A.price_size_regression(clean).select("slope", "intercept").first() == (None, None)
+    assert {r.fitted for r in A.scatter_with_fit(clean).collect()} == {None}

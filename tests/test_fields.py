@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.functions import fields
+from rentscope.functions import fields, text
 
 
 def _one(spark, expr, value):
@@ -97,3 +97,8 @@ def test_split_location_matches_model(spark):
 ])
 def test_fractional_bedrooms(spark, text, fractional):
     assert _one(spark, fields.bedrooms_is_fractional, text) is fractional
+
+
+def test_a_final_newline_is_no_part_of_a_number(spark):
+    assert _one(spark, lambda c: text.digits_to_int(c), "2\n") is None
+    assert _one(spark, lambda c: text.decimal_to_double(c), "2.5\n") is None

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from rentscope.operators import history
 from rentscope.plans import extraction
 
 
@@ -36,3 +37,13 @@ def test_price_changes_match_model(spark, data_root, scale):
         "previous_precio", "precio").collect()), key=repr)
     assert got == _model(rows)
     assert len(got) > 0
+
+
+def test_listing_lifetime(spark):
+    rows = spark.sql("""SELECT * FROM VALUES
+        ('7', 'a', 'r1', TIMESTAMP_NTZ'2025-01-01 00:00:00'), ('7', 'a', 'r1', TIMESTAMP_NTZ'2025-01-01 00:00:00'),
+        ('7', 'b', 'r1', TIMESTAMP_NTZ'2025-01-02 12:00:00'), ('8', 'a', 'r1', TIMESTAMP_NTZ'2025-01-01 00:00:00'),
+        ('', 'a', 'r1', TIMESTAMP_NTZ'2025-01-01 00:00:00'), (NULL, 'a', 'r1', TIMESTAMP_NTZ'2025-01-01 00:00:00')
+        AS t(id, region, run_id, fecha_scrape)""")
+    got = {r.id: (r.n_runs, r.days_published) for r in history.listing_lifetime(rows).collect()}
+    assert got == {"7": (2, 1.5), "8": (1, 0.0)}
