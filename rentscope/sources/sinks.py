@@ -10,8 +10,8 @@ from rentscope.session import checkpoint_dir
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the whole table at ``path`` and return it as read back.
 
-    The write goes through Spark's commit protocol, so a failed run leaves
-    no partial table and a rerun gives the same table as one run.
+    A rerun gives the same table as one run. The old table is removed before
+    the new one is written, so after a failed run it is empty until a rerun.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
