@@ -66,9 +66,14 @@ def _sifted(docs: DataFrame, bitmap: Broadcast, size: int, inside: bool, id_col:
     return docs.mapInArrow(sift, docs.schema)
 
 
+def likely_rows(docs: DataFrame, ids: DataFrame, size: int = FILTER_BYTES) -> DataFrame:
+    """Rows of docs whose doc_id is in ids, a table of one column of ids, and by chance a few others."""
+    return _sifted(docs, _bitmap(ids, size), size, True, "doc_id")
+
+
 def rows_with_ids(docs: DataFrame, ids: DataFrame, size: int = FILTER_BYTES) -> DataFrame:
     """Rows of docs whose doc_id is in ids, a table of one column of ids."""
-    found = _sifted(docs, _bitmap(ids, size), size, True, "doc_id")
+    found = likely_rows(docs, ids, size)
     return found.join(ids.select(F.col(ids.columns[0]).alias("doc_id")), "doc_id", "left_semi")
 
 

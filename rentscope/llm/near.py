@@ -1,7 +1,7 @@
 """Near duplicates by a chosen-path search over minwise tokens.
 
 Every distinct shingle set is sketched by 64 minwise tokens. In each of several
-independent trees, documents branch by the token at a chosen coordinate. Documents
+independent trees, documents branch by the tokens at chosen coordinates. Documents
 in a small node are compared exhaustively. In a large one, all are compared with
 one of them, the pivot; those nearly equal to it go no further, since whatever
 resembles them resembles the pivot too, and the rest branch again by two more
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.columns import buffers, cut, texts_of
 from rentscope.llm.components import components
-from rentscope.llm.membership import rows_with_ids
+from rentscope.llm.membership import likely_rows
 from rentscope.llm.shingles import COORDINATES, minwise, whole_sets
 
-#: Independent trees. A pair at the threshold meets in a tree with a chance of about 0.75, so ten miss one in a million.
-TREES = 10
+#: Independent trees, each rooted at two tokens. A pair at the threshold shares a root with a chance of 0.64, so
+#: sixteen trees miss about one in ten million.
+TREES = 16
 #: Documents of a node that are compared exhaustively.
-SMALL = 256
+SMALL = 2048
 #: Share of equal tokens from which documents of a small node are grouped.
 GROUPED = 0.5
 #: Shares from which a document is grouped with a pivot, and from which it needs no further branching. What is
@@ -53,13 +54,13 @@ def _sketches(words: int):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array([next(tokens).tobytes() if len(s) else b"" for s in sets], pa.binary())], schema=_SKETCH)
+                     pa.array([next(tokens).astype(np.uint16).tobytes() if len(s) else b"" for s in sets], pa.binary())], schema=_SKETCH)
     return sketch
 
 
 def _tokens(column) -> np.ndarray:
     data = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return np.frombuffer(b"".join(data.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(data.to_pylist()), np.uint16).reshape(-1, COORDINATES)
 
 
 def _child(parent, coordinate, tokens: np.ndarray) -> np.ndarray:
@@ -69,21 +70,29 @@ def _child(parent, coordinate, tokens: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(30))).view(np.int64)
 
 
-def _nodes(nodes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(ids)], schema=_NODE)
-
-
 def _roots(trees: int):
     def roots(batches):
         for b in batches:
             if b.num_rows:
-                tokens, ids = _tokens(b.column("sketch")), b.column("doc_id").to_numpy()
+                tokens, ids = _tokens(b.column("sketch")), b.column("doc_id")
                 for t in range(trees):
-                    at = np.full(len(ids), t)
-                    yield _nodes(_child(at + 1, at, tokens[:, t]), ids)
+                    node = np.full(len(ids), t + 1)
+                    for c in (2 * t, 2 * t + 1):
+                        node = _child(node, np.full(len(ids), c), tokens[:, c])
+                    yield pa.RecordBatch.from_arrays([pa.array(node), ids], schema=_NODE)
     return roots
 
 
+def equal_tokens(tokens: np.ndarray) -> np.ndarray:
+    """How many tokens each two rows have in common."""
+    if len(tokens) < 32:
+        return np.count_nonzero(tokens[:, None] == tokens, axis=2)
+    equal = np.zeros((len(tokens), len(tokens)), np.uint8)
+    for column in np.ascontiguousarray(tokens.T):
+        equal += (column[:, None] == column).view(np.uint8)
+    return equal
+
+
 def same_labels(near: np.ndarray) -> np.ndarray:
     """The smallest index each row is connected with, for a symmetric matrix of links."""
     labels = np.arange(len(near))
@@ -99,60 +108,58 @@ def _compare_small(table: pa.Table) -> pa.Table:
     table = table.sort_by([("node", "ascending"), ("doc_id", "ascending")])
     nodes, ids, tokens = table["node"].to_numpy(), table["doc_id"].to_numpy(), _tokens(table["sketch"])
     bounds = np.flatnonzero(np.diff(nodes)) + 1
-    a, b = [], []
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for lo, hi in zip([0, *bounds.tolist()], [*bounds.tolist(), len(nodes)]):
-        t = tokens[lo:hi]
-        if hi - lo == 2:
-            if np.count_nonzero(t[0] == t[1]) >= GROUPED * COORDINATES:
-                a.append(ids[lo + 1:hi])
-                b.append(ids[lo:lo + 1])
-            continue
-        labels = same_labels((t[:, None, :] == t[None, :, :]).sum(axis=2, dtype=np.uint8) >= GROUPED * COORDINATES)
-        rest = np.flatnonzero(labels != np.arange(hi - lo))
-        a.append(ids[lo:hi][rest])
-        b.append(ids[lo:hi][labels[rest]])
-    return pa.table([np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b)], schema=_LINK)
+        near = equal_tokens(tokens[lo:hi]) >= GROUPED * COORDINATES
+        linked = np.flatnonzero(near.sum(axis=1) > 1)
+        if len(linked):
+            members, labels = ids[lo:hi][linked], same_labels(near[np.ix_(linked, linked)])
+            rest = np.flatnonzero(labels != np.arange(len(labels)))
+            a.append(members[rest])
+            b.append(members[labels[rest]])
+    return pa.table([np.concatenate(a), np.concatenate(b)], schema=_LINK)
 
 
 def _with_pivot(batches):
-    """Share of tokens that each document has in common with its node's pivot."""
-    for b in batches:
-        if b.num_rows:
-            share = (_tokens(b.column("sketch")) == _tokens(b.column("pivot_sketch"))).mean(axis=1)
-            yield pa.RecordBatch.from_arrays([b.column("node"), b.column("doc_id"), b.column("pivot"), b.column("sketch"),
-                                              pa.array(share)], names=["node", "doc_id", "pivot", "sketch", "share"])
-
+    """Share of tokens that each document has in common with its node's pivot, and its two child nodes.
 
-def _branch(batches):
-    """Two child nodes for each document, by coordinates chosen for its node."""
+    The coordinates to branch by are chosen by the node's number.
+    """
     for b in batches:
         if b.num_rows:
-            nodes, ids, tokens = b.column("node").to_numpy(), b.column("doc_id").to_numpy(), _tokens(b.column("sketch"))
+            nodes, tokens = b.column("node").to_numpy(), _tokens(b.column("sketch"))
+            share = (tokens == _tokens(b.column("pivot_sketch"))).mean(axis=1)
             first = (nodes.view(np.uint64) % np.uint64(COORDINATES)).astype(np.int64)
-            for at in (first, (first + 1 + (nodes.view(np.uint64) >> np.uint64(40)).astype(np.int64) % (COORDINATES - 1)) % COORDINATES):
-                yield _nodes(_child(nodes, at, tokens[np.arange(len(ids)), at]), ids)
+            step = 1 + (nodes.view(np.uint64) >> np.uint64(40)).astype(np.int64) % (COORDINATES - 1)
+            left, right = (_child(nodes, at, tokens[np.arange(len(nodes)), at]) for at in (first, (first + step) % COORDINATES))
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("pivot"), pa.array(share), pa.array(left), pa.array(right)],
+                                             names=["doc_id", "pivot", "share", "left", "right"])
 
 
 def rough_groups(sketches: DataFrame, trees: int = TREES, small: int = SMALL) -> DataFrame:
-    """(node, root) of groups that hold all similar pairs, found by the trees."""
-    spark, links = sketches.sparkSession, []
-    nodes = sketches.select("doc_id", "sketch").mapInArrow(_roots(trees), "node long, doc_id long")
+    """(node, root) of groups that hold all similar pairs, found by the trees.
+
+    Only numbers of nodes and documents are counted and joined over all trees;
+    sketches travel with the documents that share a node.
+    """
+    links, parts = [], int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketches = sketches.select("doc_id", "sketch")
+    nodes = sketches.mapInArrow(_roots(trees), "node long, doc_id long")
     while True:
-        shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
-        met = cut(nodes.join(shared, "node").join(sketches.select("doc_id", "sketch"), "doc_id"))
-        few, large = met.agg(F.count(F.when(F.col("size") <= small, 1)), F.count(F.when(F.col("size") > small, 1))).first()
+        shared = cut(nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1"))
+        few, most = shared.agg(F.sum(F.when(F.col("size") <= small, F.col("size"))), F.max("size")).first()
         if few:
-            links.append(met.where(F.col("size") <= small).withColumn("part", F.pmod("node", F.lit(few // 50_000 + int(spark.conf.get("spark.sql.shuffle.partitions")))))
-                         .select("part", "node", "doc_id", "sketch").groupBy("part").applyInArrow(_compare_small, "a long, b long"))
-        if not large:
+            links.append(nodes.join(shared.where(F.col("size") <= small).select("node"), "node").join(sketches, "doc_id")
+                         .withColumn("part", F.pmod("node", F.lit(few // 50_000 + parts)))
+                         .groupBy("part").applyInArrow(_compare_small, "a long, b long"))
+        if (most or 0) <= small:
             break
-        met = met.where(F.col("size") > small)
-        pivots = met.where("doc_id = pivot").select("node", F.col("sketch").alias("pivot_sketch")).distinct()
-        compared = cut(met.join(pivots, "node").mapInArrow(
-            _with_pivot, "node long, doc_id long, pivot long, sketch binary, share double"))
+        pivots = shared.where(F.col("size") > small).join(sketches.toDF("pivot", "pivot_sketch"), "pivot")
+        compared = cut(nodes.join(pivots, "node").join(sketches, "doc_id").select("node", "doc_id", "pivot", "sketch", "pivot_sketch")
+                       .mapInArrow(_with_pivot, "doc_id long, pivot long, share double, left long, right long"))
         links.append(compared.where(F.col("share") >= NEAR_PIVOT).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-        nodes = compared.where(F.col("share") < ABSORBED).select("node", "doc_id", "sketch").mapInArrow(_branch, "node long, doc_id long")
-    found = spark.createDataFrame([], "a long, b long")
+        nodes = compared.where(F.col("share") < ABSORBED).select(F.explode(F.array("left", "right")).alias("node"), "doc_id")
+    found = sketches.sparkSession.createDataFrame([], "a long, b long")
     for part in links:
         found = found.union(part)
     return components(found)
@@ -193,7 +200,7 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
     """
     members = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "root")
     sizes = groups.groupBy("root").agg(F.ceil((F.count("*") + 1) / cell).alias("cells"))
-    members = members.join(sizes, "root")
+    members = cut(members.join(sizes, "root"))
 
     def read(batches):
         for b in batches:
@@ -201,10 +208,10 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["doc_id", "shingles"])
 
-    sets = rows_with_ids(texts, members.select("doc_id").distinct()).dropDuplicates(["doc_id"]).mapInArrow(read, "doc_id long, shingles binary")
-    dealt = cut(members.join(sets, "doc_id").withColumn("cell", F.explode(
+    sets = likely_rows(texts, members.select("doc_id")).mapInArrow(read, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    dealt = members.join(sets, "doc_id").withColumn("cell", F.explode(
         F.when(F.col("doc_id") == F.col("root"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("cells")))))))
+        .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("cells"))))))
 
     def connect(table: pa.Table) -> pa.Table:
         ids, root = table["doc_id"].to_numpy(), table["root"][0].as_py()
@@ -214,6 +221,9 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
 
     inside = cut(dealt.groupBy("root", "cell").applyInArrow(connect, "a long, b long, root long, cell long, cells long, stray boolean"))
     strays = inside.where("stray AND cells > 1").select(F.col("a").alias("doc_id"), "root", F.col("cell").alias("home"))
+    if strays.isEmpty():
+        return inside.select("a", "b")
+    dealt = cut(dealt.where("cells > 1"))
     guests = (dealt.drop("cell").join(strays, ["doc_id", "root"])
               .withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))).where("cell != home"))
 
@@ -224,7 +234,7 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
         labels = confirmed(_sets(guests["shingles"]) + _sets(table["shingles"]), percent, len(guests))
         return pa.table([ids, ids[labels]], schema=_LINK)
 
-    hosts = dealt.where("cells > 1").toDF(*dealt.columns)
+    hosts = dealt.toDF(*dealt.columns)
     across = (guests.groupBy("root", "cell").cogroup(hosts.groupBy("root", "cell"))
               .applyInArrow(visit, "a long, b long"))
     return inside.select("a", "b").union(across)
