@@ -1,10 +1,10 @@
 """Listing cards of one search-result page.
 
 Pages are split into tags and text by one regular expression, and a small
-tree builder applies the HTML5 rules the portal's markup relies on: void
-elements, implied ends of ``p`` and ``li``, end tags that close open
-children, self-closing slashes ignored on ordinary elements, and comments
-and script or style text holding no elements. Entities are decoded with the
+tree builder applies the HTML5 rules that card markup needs: void elements,
+implied ends of ``p`` and ``li``, which open elements an end tag may close,
+self-closing slashes ignored on ordinary elements, and comments, templates and
+raw text holding no elements of the page. Entities are decoded with the
 standard library's HTML5 table. Spark's XML functions cannot be used
 because the pages are not well-formed XML.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import html as htmllib
 import re
 from collections.abc import Iterator
+from html.entities import html5
 
 import pyarrow as pa
 
@@ -43,6 +44,13 @@ CLOSES_P = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search "
     "section summary table ul dd dt listing plaintext xmp".split())
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An end tag of these closes the nearest open element of its name in scope, with all inside it.
+BLOCKS = CLOSES_P | SCOPE_BOUNDARY | {"button"}
+# Their end tag closes them alone; blocks opened inside stay open.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Elements whose content is text up to their own end tag.
+RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
 NO_TEXT = frozenset(("script", "style", "template"))
 
 
@@ -60,12 +68,12 @@ class Node:
         return c.split() if c else []
 
     def iter(self) -> Iterator["Node"]:
-        """Descendants in document order, excluding self."""
+        """Descendants in document order, excluding self and the contents of templates."""
         stack = [c for c in reversed(self.children) if type(c) is Node]
         while stack:
             n = stack.pop()
             yield n
-            if n.children:
+            if n.children and n.tag != "template":
                 stack.extend([c for c in reversed(n.children) if type(c) is Node])
 
     def text(self) -> str:
@@ -80,78 +88,113 @@ class Node:
         return "".join(out)
 
 
-# One token per match: a comment, a raw-text element (script, style) with its
-# body, a declaration, an end tag or a start tag. Text lies between matches.
+# One attribute: name, then its double-quoted, single-quoted or bare value. A quote that never closes runs to
+# the end of the page.
+ATTR = re.compile(
+    r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s"'>][^\s>]*+)|(?=>)))?+""")
+# One token per match: a comment, a declaration or malformed end tag, an end tag or a start tag. Text lies between.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>?"
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I)
-ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
-BUTTON = frozenset(("button",))
-LISTS = frozenset(("ul", "ol"))
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|" + re.sub(r"\((?!\?)", "(?:", ATTR.pattern) + r")*+)(?:>|\Z)", re.S)
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in RAW_TEXT}
+ENTITY = re.compile(r"&(?:#\d+;?|#[xX][\da-fA-F]+;?|[a-zA-Z][a-zA-Z\d]*+(?:;|(?!=)))")
+# Open elements beyond which a tag doesn't look for the one it closes, where these aren't SCOPE_BOUNDARY.
+STOPS = ({"p": SCOPE_BOUNDARY | {"button"}, "li": SCOPE_BOUNDARY | {"ul", "ol"}}
+         | dict.fromkeys("table tbody thead tfoot tr td th caption".split(), frozenset(("table", "template"))))
+# Table parts that end where the next of their kind starts.
+NEXT_PART = {"tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+
+
+def _attribute_text(value: str) -> str:
+    """The value with entities decoded; names without ``;`` stay before ``=``, letters and digits, as in links."""
+    return ENTITY.sub(lambda m: htmllib.unescape(m[0]) if m[0][1] == "#" or m[0][1:] in html5 else m[0], value)
 
 
 def _attrs(raw: str) -> dict:
     out: dict = {}
-    for m in ATTR.finditer(raw):
-        name = m.group(1).lower()
+    for name, double, single, bare in ATTR.findall(raw):
+        name = name.lower()
         if name not in out:
-            value = m.group(2) if m.group(2) is not None else (
-                m.group(3) if m.group(3) is not None else m.group(4))
-            out[name] = htmllib.unescape(value) if value else ""
+            value = double or single or bare
+            out[name] = _attribute_text(value) if "&" in value else value
     return out
 
 
-def _in_scope(stack: list, tag: str, extra: frozenset) -> int:
-    for i in range(len(stack) - 1, 0, -1):
-        t = stack[i].tag
-        if t == tag:
-            return i
-        if t in SCOPE_BOUNDARY or t in extra:
-            return -1
-    return -1
+class TreeBuilder:
+    """The element tree of a page, as far as card markup needs it."""
+
+    def __init__(self):
+        self.root = Node("#document", {}, None)
+        self.open = [self.root]
+
+    def _in_scope(self, tags, stops: frozenset = SCOPE_BOUNDARY) -> int:
+        """Place of the innermost open element with one of the tags, or 0."""
+        for i in range(len(self.open) - 1, 0, -1):
+            t = self.open[i].tag
+            if t in tags:
+                return i
+            if t in stops:
+                break
+        return 0
+
+    def _close(self, i: int) -> None:
+        if i:
+            del self.open[i:]
+
+    def text(self, text: str) -> None:
+        self.open[-1].children.append(text)
+
+    def start(self, tag: str, attrs: dict) -> None:
+        if tag in CLOSES_P:
+            self._close(self._in_scope(("p",), STOPS["p"]))
+        if tag == "li":
+            self._close(self._in_scope(("li",), STOPS["li"]))
+        elif tag in NEXT_PART:
+            self._close(self._in_scope(NEXT_PART[tag], STOPS[tag]))
+        elif tag == "a":
+            self.end("a")
+        elif tag in HEADINGS and self.open[-1].tag in HEADINGS:
+            self.open.pop()
+        node = Node(tag, attrs, self.open[-1])
+        self.open[-1].children.append(node)
+        if tag not in VOID:
+            self.open.append(node)
+
+    def end(self, tag: str) -> None:
+        if tag in HEADINGS:
+            self._close(self._in_scope(HEADINGS))
+        elif tag in FORMATTING:
+            i = self._in_scope((tag,))
+            if i and any(n.tag in BLOCKS for n in self.open[i + 1:]):
+                del self.open[i]
+            else:
+                self._close(i)
+        else:
+            self._close(self._in_scope((tag,), STOPS.get(tag, SCOPE_BOUNDARY if tag in BLOCKS else BLOCKS)))
 
 
 def build_tree(page: str) -> Node:
-    """The element tree of a page, as far as the card markup needs it."""
-    root = Node("#document", {}, None)
-    stack = [root]
-    pos = 0
-    for m in TOKEN.finditer(page):
+    tree, pos = TreeBuilder(), 0
+    while m := TOKEN.search(page, pos):
         if m.start() > pos:
-            stack[-1].children.append(htmllib.unescape(page[pos:m.start()]))
+            tree.text(htmllib.unescape(page[pos:m.start()]))
         pos = m.end()
-        raw_tag, end_tag, start_tag = m.group(1), m.group(3), m.group(4)
-        if end_tag is not None:
-            tag = end_tag.lower()
-            extra = BUTTON if tag == "p" else (LISTS if tag == "li" else frozenset())
-            i = _in_scope(stack, tag, extra)
-            if i > 0:
-                del stack[i:]
+        if m[2] is None or page[pos - 1] != ">":
             continue
-        tag = (start_tag or raw_tag)
-        if tag is None:
+        tag = m[2].lower()
+        if m[1]:
+            tree.end(tag)
             continue
-        tag = tag.lower()
-        if tag in CLOSES_P:
-            i = _in_scope(stack, "p", BUTTON)
-            if i > 0:
-                del stack[i:]
-        if tag == "li":
-            i = _in_scope(stack, "li", LISTS)
-            if i > 0:
-                del stack[i:]
-        parent = stack[-1]
-        node = Node(tag, _attrs(m.group(5) if start_tag is not None else m.group(2)), parent)
-        parent.children.append(node)
-        if raw_tag is None and tag not in VOID:
-            stack.append(node)
+        tree.start(tag, _attrs(m[3]))
+        if tag in RAW_TEXT:
+            body = RAW_END[tag].search(page, pos)
+            if tag not in NO_TEXT:
+                tree.text(htmllib.unescape(page[pos:body.start()]))
+            pos = body.start()
     if pos < len(page):
-        stack[-1].children.append(htmllib.unescape(page[pos:]))
-    return root
+        tree.text(htmllib.unescape(page[pos:]))
+    return tree.root
 
 
 WANTED_CLASSES = frozenset(c for _, c in FIELD_CLASSES + ICON_CLASSES)

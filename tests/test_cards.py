@@ -1,5 +1,7 @@
 """The page parser: card selection, field lookup and HTML5 tree rules."""
 
+import pytest
+
 from rentscope.functions.cards import parse_page
 
 # Made-up card markup in the portal's layout, for the tests.
@@ -92,6 +94,42 @@ def test_cards_in_comments_and_scripts_are_not_cards():
     assert len(parse_page(html)) == 1
 
 
+# Made-up faulty markup; each page must give two cards with these ids, links, titles and addresses.
+SECOND = ('<div class="listing__item"><a data-item-card="2" href="/l-2"><h2 class="card__title">Dos</h2>'
+          '<p class="card__address">Calle 2</p></a></div>')
+
+
+@pytest.mark.parametrize("first", [
+    '<div class="listing__item""><a data-item-card="1" href="/l-1">{fields}</a></div>',
+    "<div class=listing__item title=Dueño's><a data-item-card=1 href=/l-1>{fields}</a></div>",
+    '<!--><div class="listing__item"><a data-item-card="1" href="/l-1">{fields}</a></div><!--->',
+    '<script>var x = "<div class=listing__item>"</script x><div class="listing__item">'
+    '<a data-item-card="1" href="/l-1">{fields}</a></div>',
+    '<style-guide></style-guide><div class="listing__item"><a data-item-card="1" href="/l-1">{fields}</a></div>',
+    '<template><div class="listing__item"></div></template><textarea><div class="listing__item"></div></textarea>'
+    '<div class="listing__item"><a data-item-card="1" href="/l-1">{fields}</a></div>',
+    '<span><div class="listing__item"></span><a data-item-card="1" href="/l-1"></span>{fields}</a></div></span>',
+])
+def test_faulty_markup_loses_no_card(first):
+    fields = '<h2 class="card__title">Uno</h3><p class="card__address">Calle 1</p>'
+    found = [(c["id"], c["href"], c["title"], c["address"]) for c in parse_page(first.format(fields=fields) + SECOND)]
+    assert found == [("1", "/l-1", "Uno", "Calle 1"), ("2", "/l-2", "Dos", "Calle 2")]
+
+
+def test_unclosed_table_cells():
+    html = "<table><tr><td>" + SECOND + "<td>" + SECOND + "<tr><td>" + SECOND + "</table>" + SECOND
+    assert [c["title"] for c in parse_page(html)] == ["Dos"] * 4
+
+
+def test_entities_in_links():
+    [c] = parse_page('<div class="listing__item"><a href="/l-1?x=1&region=caba&amp;y=&lt&copy=2&#38;z"></a></div>')
+    assert c["href"] == "/l-1?x=1&region=caba&y=<&copy=2&z"
+
+
+def test_unclosed_quote_drops_the_rest():
+    assert len(parse_page(SECOND + '<div class="listing__item>' + "<p>x</p>" * 3)) == 1
+
+
 def test_empty_and_cardless_pages():
     assert parse_page(None) == []
     assert parse_page("") == []
