@@ -15,6 +15,7 @@ from rentscope.plans.outputs import job_output
 from rentscope.sources import pages as Pg
 from rentscope.sources import snapshots as Sn
 from rentscope.sources import tables as Tb
+from rentscope.sources.sinks import publish
 
 RUN = ["region", "run_id"]
 
@@ -69,28 +70,26 @@ def snapshot_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.pages_to_snapshot(*_inputs(spark, data_dir))
 
 
-def pages_to_snapshot_job(spark: SparkSession, data_dir: str, out: str | None = None
-                          ) -> DataFrame:
-    """Extract and write the snapshot per region and run; return it as read back.
+def publish_snapshot(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Write the snapshot of all stored pages as a new version at ``out``; return the version's folder.
 
-    Only the runs present in the input are returned, so runs written by
-    earlier jobs into the same folder do not leak into the result.
+    A version holds the runs of its input only, so a run that has lost its
+    cards since the last version has no file in this one.
     """
-    out = out or job_output(spark, "snapshots", data_dir)
-    snapshot = snapshot_view(spark, data_dir)
-    Sn.write_snapshot(snapshot, out)
-    runs = Tb.read_listing_pages(spark, data_dir).select(*RUN).distinct()
-    return (Sn.read_snapshots(spark, out).join(runs, RUN, "left_semi")
-            .select(*K.SNAPSHOT_ORDER))
+    return publish(spark, out, lambda folder: Sn.write_snapshot(snapshot_view(spark, data_dir), folder))
+
+
+def pages_to_snapshot_job(spark: SparkSession, data_dir: str, out: str | None = None
+                          ) -> DataFrame:
+    """Extract and write the snapshot per region and run; return it as read back."""
+    folder = publish_snapshot(spark, data_dir, out or job_output(spark, "snapshots", data_dir))
+    return Sn.read_snapshots(spark, folder).select(*K.SNAPSHOT_ORDER)
 
 
 def write_snapshot_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write one headed CSV per run and list the files written."""
-    out = out or job_output(spark, "snapshot_files", data_dir)
-    Sn.write_snapshot(snapshot_view(spark, data_dir), out)
-    runs = Tb.read_listing_pages(spark, data_dir).select(*RUN).distinct()
-    return (Sn.written_files(spark, out).join(runs, RUN, "left_semi")
-            .select(*RUN, "n_rows", "file_name"))
+    folder = publish_snapshot(spark, data_dir, out or job_output(spark, "snapshot_files", data_dir))
+    return Sn.written_files(spark, folder).select(*RUN, "n_rows", "file_name")
 
 
 def snapshot_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:

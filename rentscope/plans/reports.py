@@ -14,32 +14,37 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import analytics as A
 from rentscope.plans import cleaning as C
-from rentscope.plans.extraction import snapshot_view
+from rentscope.plans.extraction import publish_snapshot
 from rentscope.plans.outputs import job_output
 from rentscope.schemas import CLEAN_COLUMNS
 from rentscope.sources import snapshots as Sn
 from rentscope.sources import tables as Tb
-from rentscope.sources.sinks import publish_table
+from rentscope.sources.sinks import materialize, publish, publish_table
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_listings_view(spark, data_dir)
 
 
+def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table, computed once for reports that read it several times."""
+    return materialize(_clean(spark, data_dir))
+
+
 def price_per_m2_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.price_per_m2(_clean(spark, data_dir))
 
 
 def market_kpis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.market_kpis(_clean(spark, data_dir))
+    return A.market_kpis(_stored_clean(spark, data_dir))
 
 
 def market_kpis_by_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.market_kpis_by_state(_clean(spark, data_dir))
+    return A.market_kpis_by_state(_stored_clean(spark, data_dir))
 
 
 def market_kpis_by_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.market_kpis_by_zone(_clean(spark, data_dir))
+    return A.market_kpis_by_zone(_stored_clean(spark, data_dir))
 
 
 def approx_market_kpis_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +52,15 @@ def approx_market_kpis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_price_m2_by_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.median_price_m2_by_state(_clean(spark, data_dir))
+    return A.median_price_m2_by_state(_stored_clean(spark, data_dir))
 
 
 def state_premium_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.state_premium(A.median_price_m2_by_state(_clean(spark, data_dir)))
+    return A.state_premium(A.median_price_m2_by_state(_stored_clean(spark, data_dir)))
 
 
 def zone_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.zone_summary(_clean(spark, data_dir))
+    return A.zone_summary(_stored_clean(spark, data_dir))
 
 
 def approx_zone_medians_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def price_size_regression_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def scatter_with_fit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.scatter_with_fit(_clean(spark, data_dir))
+    return A.scatter_with_fit(_stored_clean(spark, data_dir))
 
 
 def preview_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +128,7 @@ def market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     back with the fixed schema, mapped to staging, cleaned into the clean
     table and summarised per state.
     """
-    snap_dir = job_output(spark, "market_report/snapshots", data_dir)
-    Sn.write_snapshot(snapshot_view(spark, data_dir), snap_dir)
-    runs = Tb.read_listing_pages(spark, data_dir).select("region", "run_id").distinct()
-    snapshot = Sn.read_snapshots(spark, snap_dir).join(runs, ["region", "run_id"], "left_semi")
+    snapshot = Sn.read_snapshots(spark, publish_snapshot(spark, data_dir, job_output(spark, "market_report/snapshots", data_dir)))
     clean = publish_table(C.clean_listings(Sn.snapshots_to_staging(snapshot)),
                           job_output(spark, "market_report/clean_listings", data_dir))
     return publish_table(A.market_kpis_by_state(clean),
@@ -162,15 +164,15 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, parallel_jobs: int
     clean = publish_table(_clean(spark, data_dir),
                           job_output(spark, "dashboard/clean_listings", data_dir))
 
-    def publish(item):
+    def publish_item(item):
         name, table = item
-        path = job_output(spark, f"dashboard/{name}", data_dir)
-        back = publish_table(table, path)
+        path = publish(spark, job_output(spark, f"dashboard/{name}", data_dir), table.write.parquet)
+        back = spark.read.schema(table.schema).parquet(path)
         return back.select(F.lit(name).alias("table_name"), F.lit(path).alias("path"),
                            F.count(F.lit(1)).alias("n_rows"))
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        written = list(pool.map(publish, dashboard_tables(clean).items()))
+        written = list(pool.map(publish_item, dashboard_tables(clean).items()))
     out = written[0]
     for w in written[1:]:
         out = out.unionByName(w)
