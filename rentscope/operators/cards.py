@@ -182,6 +182,18 @@ def type_card_fields(cards: DataFrame) -> DataFrame:
                                   "ambientes", "barrio", "sub_barrio")])
 
 
+def preview_snapshots(kept: DataFrame, first: int = 10, last: int = 5) -> DataFrame:
+    """The first and last kept cards of each run, raw text beside typed values."""
+    t, place = typed_fields(), [F.col("page_no"), F.col("card_pos")]
+    run = Window.partitionBy(*RUN)
+    typed = kept.select(*RUN, "page_no", "card_pos", "id", "area_text", "bedrooms_text",
+                        *[t[c].alias(c) for c in ("precio", "superficie", "dormitorios", "ambientes")])
+    parts = [typed.withColumn("_place", F.row_number().over(run.orderBy(*order))).where(F.col("_place") <= n)
+             .withColumn("part", F.lit(part))
+             for part, n, order in (("first", first, place), ("last", last, [c.desc() for c in place]))]
+    return parts[0].union(parts[1]).select(*RUN, "part", *[c for c in typed.columns if c not in RUN])
+
+
 def rooms_from_title(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("has_anchor")).select(
         "region", "run_id", "page_no", "card_pos", "title",

@@ -15,7 +15,7 @@ from rentscope.plans.outputs import job_output
 from rentscope.sources import pages as Pg
 from rentscope.sources import snapshots as Sn
 from rentscope.sources import tables as Tb
-from rentscope.sources.sinks import publish
+from rentscope.sources.sinks import materialize, publish
 
 RUN = ["region", "run_id"]
 
@@ -53,6 +53,11 @@ def card_anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.card_anomalies(dedupe_run_cards_table(spark, data_dir))
 
 
+def preview_snapshots_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A look at each run's extraction; the pages are parsed once for both ends of the runs."""
+    return K.preview_snapshots(materialize(dedupe_run_cards_table(spark, data_dir)))
+
+
 def type_card_fields_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.type_card_fields(extract_cards_table(spark, data_dir))
 
@@ -110,6 +115,16 @@ def listing_lifetime_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.listing_lifetime(Tb.read_listing_snapshots(spark, data_dir))
 
 
+def run_turnover_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply of each region from run to run."""
+    return history.run_turnover(Tb.read_listing_snapshots(spark, data_dir))
+
+
+def extraction_drift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rates of the extracted fields from run to run."""
+    return history.extraction_drift(Tb.read_listing_snapshots(spark, data_dir))
+
+
 def snapshots_to_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sn.snapshots_to_staging(Tb.read_listing_snapshots(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import analytics as A
+from rentscope.operators import zones
 from rentscope.plans import cleaning as C
 from rentscope.plans.extraction import publish_snapshot
 from rentscope.plans.outputs import job_output
@@ -91,6 +92,22 @@ def preview_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.preview(_clean(spark, data_dir), CLEAN_COLUMNS, 100)
 
 
+def size_adjusted_rent_by_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.size_adjusted_rent_by_zone(_stored_clean(spark, data_dir))
+
+
+def bargain_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.bargain_listings(_stored_clean(spark, data_dir))
+
+
+def monthly_cost_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.monthly_cost_report(_stored_clean(spark, data_dir))
+
+
+def unmapped_neighborhoods_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.unmapped_neighborhoods(_stored_clean(spark, data_dir))
+
+
 # Jobs that write their tables.
 
 def clean_listings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
