@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import buffers, texts_of
+from rentscope.llm.columns import buffers, slices, texts_of
 from rentscope.llm.hashing import Sums, word_prints
 from rentscope.llm.shingles import lowered
 
@@ -116,7 +116,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, words: int = SHINGLE, conta
         shared = docs.sparkSession.sparkContext.broadcast(part)
 
         def clean(batches, shared=shared):
-            for b in batches:
+            for b in slices(batches):
                 sets = shingle_sets([t or b"" for t in buffers(b.column(text_col))], words)
                 yield b.filter(pa.array([not len(s) or not shared.value.inside(s, contained) for s in sets], pa.bool_()))
 
@@ -128,7 +128,7 @@ def _search(texts: DataFrame, items: Items, words: int, contained: float) -> Dat
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches):
-        for b in batches:
+        for b in slices(batches):
             names = b.column("doc_id").to_pylist()
             rows = [(name, *hit) for name, s in zip(names, shingle_sets(buffers(b.column("text")), words)) if len(s)
                     for hit in shared.value.inside(s, contained)]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import buffers, cut, texts_of
+from rentscope.llm.columns import buffers, cut, slices, texts_of
 from rentscope.llm.components import components
 from rentscope.llm.membership import likely_rows
 from rentscope.llm.shingles import COORDINATES, minwise, whole_sets
@@ -46,15 +46,13 @@ _NODE = pa.schema([("node", pa.int64()), ("doc_id", pa.int64())])
 
 def _sketches(words: int):
     def sketch(batches):
-        for b in batches:
-            for i in range(0, b.num_rows, 1000):
-                part = b.slice(i, 1000)
-                sets = whole_sets(buffers(part.column("text")), words)
-                tokens = iter(minwise(filled)) if (filled := [s for s in sets if len(s)]) else iter(())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array([next(tokens).astype(np.uint16).tobytes() if len(s) else b"" for s in sets], pa.binary())], schema=_SKETCH)
+        for part in slices(batches):
+            sets = whole_sets(buffers(part.column("text")), words)
+            tokens = iter(minwise(filled)) if (filled := [s for s in sets if len(s)]) else iter(())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                 pa.array([next(tokens).astype(np.uint16).tobytes() if len(s) else b"" for s in sets], pa.binary())], schema=_SKETCH)
     return sketch
 
 
@@ -203,7 +201,7 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
     members = cut(members.join(sizes, "root"))
 
     def read(batches):
-        for b in batches:
+        for b in slices(batches):
             sets = whole_sets(buffers(b.column("text")), words)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["doc_id", "shingles"])

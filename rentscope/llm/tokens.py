@@ -18,10 +18,12 @@ import pyarrow as pa
 
 VOCABULARY = "byte_bpe_50k.json"
 
-#: Distinct parts that a process remembers, and how many it keeps when there are more.
-MOST_PARTS, KEPT_PARTS = 1_000_000, 500_000
+#: Distinct parts that a process remembers, and how many of them, the most used ones, it keeps when there are more.
+MOST_PARTS, KEPT_PARTS = 300_000, 150_000
 #: Characters of text encoded at a time; a longer text is encoded alone.
-PORTION = 1 << 21
+PORTION = 1 << 19
+#: New parts handed to the library at a time. Its results take far more memory than the ids taken from them.
+NEW_PARTS = 4096
 
 _GAP = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -32,15 +34,21 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each span, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
 class _Rows(dict):
     """Row number of each part met so far; new parts are noted for encoding."""
 
-    def __init__(self, lead: str, new: list[str]):
-        self.lead, self.new = lead, new
+    def __init__(self, lead: str, encoder: Encoder):
+        self.lead, self.encoder = lead, encoder
 
     def __missing__(self, part: str) -> int:
-        self[part] = row = len(self.new)
-        self.new.append(self.lead + part)
+        self[part] = row = len(self.encoder.sizes) + len(self.encoder.new)
+        self.encoder.new.append(self.lead + part)
         return row
 
 
@@ -48,47 +56,56 @@ class Encoder:
     """Encodes lists of texts to flat arrays of ids."""
 
     def __init__(self, path: str):
+        # Spark runs as many tasks as there are cores; threads of the library's own would only add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ",."}
-        self.parts: list[str] = []
-        self.first, self.rest = _Rows("", self.parts), _Rows(" ", self.parts)
-        self.ids, self.sizes, self.starts = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.new: list[str] = []
+        self.first, self.rest = _Rows("", self), _Rows(" ", self)
+        self.ids = np.empty(0, np.uint32)
+        self.sizes, self.starts, self.uses = (np.empty(0, np.int64) for _ in range(3))
 
     def _forget(self) -> None:
-        """Keep the parts met first, among which are the frequent ones."""
-        del self.parts[KEPT_PARTS:]
-        for rows in (self.first, self.rest):
-            for part in [p for p, row in rows.items() if row >= KEPT_PARTS]:
-                del rows[part]
-        self.sizes, self.starts = self.sizes[:KEPT_PARTS], self.starts[:KEPT_PARTS]
-        self.ids = self.ids[:int(self.sizes.sum())]
+        """Keep the parts used most, and halve their counts so that newer ones can catch up."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:KEPT_PARTS])
+        rows = np.full(len(self.sizes), -1)
+        rows[kept] = np.arange(len(kept))
+        rows = rows.tolist()
+        for known in (self.first, self.rest):
+            left = {part: rows[row] for part, row in known.items() if rows[row] >= 0}
+            known.clear()
+            known.update(left)
+        self.ids = self.ids[_spans(self.starts[kept], self.sizes[kept])]
+        self.sizes, self.uses = self.sizes[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def _learn(self) -> None:
         """Encode the parts that have no ids yet. A closing comma or full stop is a token of its own."""
-        known, lookup = len(self.sizes), self.rest
-        if len(self.parts) == known:
+        known, new, bases = len(self.sizes), self.new, {}
+        if not new:
             return
-        bases = {}
-        for row in range(known, len(self.parts)):
-            part = self.parts[row]
+        for i in range(len(new)):
+            part = new[i]
             if part[0:1] == " " and part[-1] in ",." and part[-2].isalpha():
-                bases[row] = lookup[part[1:-1]], part[-1]
-        whole = [r for r in range(known, len(self.parts)) if r not in bases]
-        lists = [[]] * (len(self.parts) - known)
-        for row, found in zip(whole, self.tokenizer.encode_batch_fast([self.parts[r] for r in whole], add_special_tokens=False)):
-            lists[row - known] = found.ids
-        for row, (base, mark) in bases.items():
+                bases[i] = self.rest[part[1:-1]], part[-1]
+        whole, lists = [i for i in range(len(new)) if i not in bases], [[]] * len(new)
+        for a in range(0, len(whole), NEW_PARTS):
+            some = whole[a:a + NEW_PARTS]
+            for i, found in zip(some, self.tokenizer.encode_batch_fast([new[i] for i in some], add_special_tokens=False)):
+                lists[i] = found.ids
+        for i, (base, mark) in bases.items():
             ids = lists[base - known] if base >= known else self.ids[self.starts[base]:self.starts[base] + self.sizes[base]].tolist()
-            lists[row - known] = ids + self.marks[mark]
+            lists[i] = ids + self.marks[mark]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        self.sizes, self.uses = np.concatenate([self.sizes, sizes]), np.concatenate([self.uses, np.zeros_like(sizes)])
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.new.clear()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
-        if len(self.parts) > MOST_PARTS:
+        if len(self.sizes) > MOST_PARTS:
             self._forget()
         rows, counts = [], []
         for text in texts:
@@ -99,12 +116,9 @@ class Encoder:
         self._learn()
         rows = np.array(rows, np.int64)
         sizes = self.sizes[rows]
-        starts = self.starts[rows]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
+        self.uses += np.bincount(rows, minlength=len(self.uses))
         per_text = np.add.reduceat(sizes, np.cumsum(counts) - counts) if counts else np.empty(0, np.int64)
-        return self.ids[at], per_text
+        return self.ids[_spans(self.starts[rows], sizes)], per_text
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -119,16 +133,17 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
         _ENCODERS[path] = Encoder(path)
     encoder = _ENCODERS[path]
     for b in batches:
-        names, texts = b.column("doc_id").to_pylist(), b.column("text").to_pylist()
-        a = 0
-        while a < len(texts):
-            z, held = a, 0
-            while z < len(texts) and (z == a or held + len(texts[z]) <= PORTION):
-                held += len(texts[z])
-                z += 1
-            ids, sizes = encoder.encode(texts[a:z])
-            at = 0
-            for name, n in zip(names[a:z], sizes.tolist()):
-                yield name, np.append(ids[at:at + n], np.uint32(end_id))
-                at += n
-            a = z
+        for i in range(0, b.num_rows, 1000):
+            names, texts = (b.column(c).slice(i, 1000).to_pylist() for c in ("doc_id", "text"))
+            a = 0
+            while a < len(texts):
+                z, held = a, 0
+                while z < len(texts) and (z == a or held + len(texts[z]) <= PORTION):
+                    held += len(texts[z])
+                    z += 1
+                ids, sizes = encoder.encode(texts[a:z])
+                at = 0
+                for name, n in zip(names[a:z], sizes.tolist()):
+                    yield name, np.append(ids[at:at + n], np.uint32(end_id))
+                    at += n
+                a = z
