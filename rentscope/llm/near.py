@@ -9,7 +9,8 @@ tokens. A large group of copies thus shrinks around a few pivots instead of bein
 paired off.
 
 This comparison uses sketches and a low threshold, and joins documents into rough
-groups only. Links are then confirmed on the full shingle sets inside each group.
+groups only. Links are then confirmed on the full shingle sets inside each group;
+in a large group of documents that are merely alike, rare shingles tell which to compare.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from rentscope.llm.columns import buffers, cut, slices, texts_of
 from rentscope.llm.components import components
 from rentscope.llm.membership import likely_rows
+from rentscope.llm.rarest import links_by_rarest
 from rentscope.llm.shingles import COORDINATES, minwise, whole_sets
 
 #: Independent trees, each rooted at two tokens. A pair at the threshold shares a root with a chance of 0.64, so
@@ -34,8 +36,9 @@ SMALL = 2048
 #: Share of equal tokens from which documents of a small node are grouped.
 GROUPED = 0.5
 #: Shares from which a document is grouped with a pivot, and from which it needs no further branching. What is
-#: linked with an absorbed document differs from the pivot by a fifth more at most, and so is grouped too.
-NEAR_PIVOT, ABSORBED = 0.35, 0.65
+#: linked with an absorbed document differs from the pivot by a fifth more at most, and so is grouped too. Pages of
+#: one template are absorbed as well: branching hardly parts them, and would double their entries at each level.
+NEAR_PIVOT, ABSORBED = 0.2, 0.5
 #: Documents of a group whose full sets meet in one task.
 CELL = 4096
 
@@ -163,17 +166,13 @@ def rough_groups(sketches: DataFrame, trees: int = TREES, small: int = SMALL) ->
     return components(found)
 
 
-def confirmed(sets: list[np.ndarray], percent: int, first: int | None = None) -> np.ndarray:
-    """Labels of the sets connected by links of at least this Jaccard similarity.
-
-    With ``first``, only pairs with one of the first so many sets are looked at.
-    Sets that are connected already aren't compared again.
-    """
+def confirmed(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Labels of the sets connected by links of at least this Jaccard similarity."""
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     at, labels = np.cumsum(sizes) - sizes, np.arange(len(sets))
     mark = np.zeros(flat.max() + 1, np.int32)
-    for i in range(len(sets) if first is None else first):
+    for i in range(len(sets)):
         if (labels == labels[i]).all():
             break
         own = flat[at[i]:at[i] + sizes[i]]
@@ -193,8 +192,9 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
 def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, cell: int = CELL) -> DataFrame:
     """Links (a, b) that connect the documents of each group as their full sets do.
 
-    A group is dealt into cells of bounded size, each with the group's root. What is
-    not connected with the root in its own cell is compared with all other cells.
+    A group is dealt into cells of bounded size, each with the group's root. Where
+    that doesn't connect the whole group, its documents are searched by their rarest
+    shingles, so that only likely pairs meet across cells.
     """
     members = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "root")
     sizes = groups.groupBy("root").agg(F.ceil((F.count("*") + 1) / cell).alias("cells"))
@@ -218,24 +218,11 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
                          "stray": labels != labels[np.flatnonzero(ids == root)[0]]})
 
     inside = cut(dealt.groupBy("root", "cell").applyInArrow(connect, "a long, b long, root long, cell long, cells long, stray boolean"))
-    strays = inside.where("stray AND cells > 1").select(F.col("a").alias("doc_id"), "root", F.col("cell").alias("home"))
-    if strays.isEmpty():
+    mixed = inside.where("stray AND cells > 1").select("root").distinct()
+    if mixed.isEmpty():
         return inside.select("a", "b")
-    dealt = cut(dealt.where("cells > 1"))
-    guests = (dealt.drop("cell").join(strays, ["doc_id", "root"])
-              .withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))).where("cell != home"))
-
-    def visit(guests: pa.Table, table: pa.Table) -> pa.Table:
-        ids = np.concatenate([guests["doc_id"].to_numpy(), table["doc_id"].to_numpy()])
-        if not len(guests) or not len(table):
-            return _LINK.empty_table()
-        labels = confirmed(_sets(guests["shingles"]) + _sets(table["shingles"]), percent, len(guests))
-        return pa.table([ids, ids[labels]], schema=_LINK)
-
-    hosts = dealt.toDF(*dealt.columns)
-    across = (guests.groupBy("root", "cell").cogroup(hosts.groupBy("root", "cell"))
-              .applyInArrow(visit, "a long, b long"))
-    return inside.select("a", "b").union(across)
+    spread = dealt.where("cells > 1 AND (doc_id != root OR cell = 0)").join(mixed, "root", "left_semi")
+    return inside.select("a", "b").union(links_by_rarest(spread, inside.select("a", "b"), percent))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: int = TREES, cell: int = CELL,

@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AccumulatorParam
 
 import corpus_pipeline
-from rentscope.llm import exchange
+from rentscope.llm import exchange, near
 from rentscope.llm.columns import shared_folder
 from rentscope.llm.exact import exact_duplicates
 from rentscope.llm.leaks import find_leaks, without_leaks
@@ -80,8 +81,8 @@ def test_exact_duplicates(docs, rows):
     assert by_id(exact_duplicates(docs)) == want
 
 
-@pytest.mark.parametrize("words, small, cell", [(2, 4, 8), (2, 256, 4096), (5, 8, 4096)])
-def test_near_duplicates(docs, rows, words, small, cell):
+def near_groups(rows, words):
+    """What near_duplicates must find, by comparing every two documents."""
     sets, root = {}, {}
     for _, i, t, *_ in rows:
         w = WORD.findall(lower(t))
@@ -95,8 +96,46 @@ def test_near_duplicates(docs, rows, words, small, cell):
             if root[a] != root[b]:
                 root[a] = root[b] = min(root[a], root[b])
                 changed = True
-    want = {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
-    assert by_id(near_duplicates(docs, words=words, small=small, cell=cell)) == want
+    return {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("words, small, cell", [(2, 4, 8), (2, 256, 4096), (5, 8, 4096)])
+def test_near_duplicates(docs, rows, words, small, cell):
+    assert by_id(near_duplicates(docs, words=words, small=small, cell=cell)) == near_groups(rows, words)
+
+
+def templated(n, seed=3):
+    """Made-up pages of one template, alike by about 60 to 85 %, of which every tenth has a slightly changed copy."""
+    draw = random.Random(seed)
+    frame, pages = [f"frame{i}" for i in range(150)], []
+    for i in range(n):
+        own = [f"own{i}x{j}" for j in range(draw.randint(12, 50))]
+        pages.append(frame + own)
+        if i % 10 == 0:
+            pages.append(frame + own[:-2] + [f"changed{i}"])
+    draw.shuffle(pages)
+    return [(None, i, " ".join(p), "x", None) for i, p in enumerate(pages)]
+
+
+def test_near_duplicates_of_one_template_meet_in_bounded_parts(spark, monkeypatch):
+    class Longest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, a, b):
+            return max(a, b)
+
+    most, compare = spark.sparkContext.accumulator(0, Longest()), near.confirmed
+
+    def confirmed(sets, *args):
+        most.add(len(sets))
+        return compare(sets, *args)
+
+    monkeypatch.setattr(near, "confirmed", confirmed)
+    rows = templated(400)
+    found = by_id(near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5), words=2, cell=32))
+    assert found == near_groups(rows, 2)
+    assert 1 < most.value < 100
 
 
 def test_repeated_passages(docs, rows):
