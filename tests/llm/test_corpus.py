@@ -15,7 +15,7 @@ import corpus_pipeline
 from rentscope.llm import exchange, near
 from rentscope.llm.columns import shared_folder
 from rentscope.llm.exact import exact_duplicates
-from rentscope.llm.leaks import find_leaks, without_leaks
+from rentscope.llm.leaks import Items, find_leaks, shingle_sets, without_leaks
 from rentscope.llm.membership import rows_without_ids
 from rentscope.llm.near import near_duplicates
 from rentscope.llm.packing import best_fit, pack_documents
@@ -166,8 +166,17 @@ def test_leaks(spark, docs, rows):
     item = " ".join(rows[10][2].split()[700:730])
     items = spark.createDataFrame([(1, item.upper().replace("Ñ", "ñ").replace("SS", "ß")), (2, "one"), (3, None), (4, "not found in any of these documents")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()}
-    assert found == {(rows[10][1], 1)}
-    assert without_leaks(docs, items).count() == docs.count() - 1
+    assert found == {(rows[10][1], 1), *((rows[i][1], 2) for i in (4, 5, 6))}
+    assert without_leaks(docs, items).count() == docs.count() - 4
+
+
+def test_leaks_of_items_with_few_shingles(rows):
+    words = rows[10][2].split()
+    text, = shingle_sets([" ".join(words).encode()], [5])
+    for length in (5, 6, 7):
+        for i in range(0, 1000, length):
+            item = shingle_sets([" ".join(words[i:i + length]).encode()], [5])
+            assert Items([1], item, [5]).inside(text, 0.8) == [(1, 1.0)]
 
 
 def test_encoder_gives_the_ids_of_whole_texts():
