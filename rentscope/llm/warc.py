@@ -40,9 +40,9 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int, kind: str) -> str:
-    """A stable identifier of one record of a page's capture."""
-    return f"<urn:uuid:{hashlib.md5(f'{kind} {page_id}'.encode()).hexdigest()}>"
+def record_id(page_id: int, stated: str, number: int, kind: str) -> str:
+    """A stable identifier of one record of a capture, named by its page, payload digest and number among equal ones."""
+    return f"<urn:uuid:{hashlib.md5(f'{kind} {page_id} {stated} {number}'.encode()).hexdigest()}>"
 
 
 def record(fields: dict[str, str | None], block: bytes) -> bytes:
@@ -53,20 +53,21 @@ def record(fields: dict[str, str | None], block: bytes) -> bytes:
     return packer.compress(head + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def capture(page_id: int, url: str | None, payload: bytes, same_as: int | None, date: str) -> Iterator[bytes]:
-    """The records of one capture; same_as is the page whose response holds the same payload."""
+def capture(page_id: int, number: int, url: str | None, payload: bytes, same_as: int | None, date: str) -> Iterator[bytes]:
+    """The records of one capture; same_as is the page whose first response holds the same payload."""
     url = url and "".join(f"%{ord(c):02X}" if c <= " " else c for c in url)
-    own = record_id(page_id, "capture")
+    stated = digest(payload)
+    own = record_id(page_id, stated, number, "capture")
     common = {"WARC-Target-URI": url, "WARC-Date": date}
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n").encode()
     kind = {"WARC-Type": "response"} if same_as is None else {
-        "WARC-Type": "revisit", "WARC-Profile": _IDENTICAL, "WARC-Refers-To": record_id(same_as, "capture")}
-    yield record({**kind, "WARC-Record-ID": own, **common, "WARC-Payload-Digest": f"sha1:{digest(payload)}",
+        "WARC-Type": "revisit", "WARC-Profile": _IDENTICAL, "WARC-Refers-To": record_id(same_as, stated, 0, "capture")}
+    yield record({**kind, "WARC-Record-ID": own, **common, "WARC-Payload-Digest": f"sha1:{stated}",
                   "Content-Type": "application/http; msgtype=response"}, http + (payload if same_as is None else b""))
-    yield record({"WARC-Type": "request", "WARC-Record-ID": record_id(page_id, "request"), **common,
+    yield record({"WARC-Type": "request", "WARC-Record-ID": record_id(page_id, stated, number, "request"), **common,
                   "WARC-Concurrent-To": own, "Content-Type": "application/http; msgtype=request"},
                  f"GET {url or '/'} HTTP/1.1\r\n\r\n".encode())
-    yield record({"WARC-Type": "metadata", "WARC-Record-ID": record_id(page_id, "metadata"), **common,
+    yield record({"WARC-Type": "metadata", "WARC-Record-ID": record_id(page_id, stated, number, "metadata"), **common,
                   "WARC-Concurrent-To": own, "Content-Type": "application/warc-fields"},
                  f"page-id: {page_id}\r\n".encode())
 
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     Of pages with equal payloads of at least min_bytes, the one with the largest
     page_id is written as a response and the others as revisits of it. A null html
     is an empty payload and a null url is left out of the records. Rows without a
-    page_id are left out; of rows that repeat one, any one is written. The table
+    page_id are left out; rows that repeat one are captures of their own. The table
     ``archives`` in the folder names the finished files.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -85,25 +86,29 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
                          F.coalesce("html", F.lit("")).alias("html")).where("page_id IS NOT NULL")
     keys = pages.where(F.octet_length("html") >= min_bytes).select("page_id", F.unhex(F.sha2("html", 256)).alias("key"))
     newest = keys.groupBy("key").agg(F.max("page_id").alias("same_as"))
-    repeats = (keys.join(newest, "key").where("page_id < same_as").groupBy("page_id").agg(F.max("same_as").alias("same_as")))
+    repeats = (keys.join(newest, "key").where("page_id < same_as").distinct().groupBy("page_id")
+               .agg(F.map_from_entries(F.collect_list(F.struct("key", "same_as"))).alias("stored")))
 
     def write(batches):
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
-        task, count, last = TaskContext.get(), 0, None
+        task, count, number, last = TaskContext.get(), 0, 0, None
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.warc.gz"
         with store.open_output_stream(f"{base}/{name}") as stream:
             for b in batches:
-                for page_id, url, html, same_as in zip(*(b.column(c).to_pylist() for c in ("page_id", "url", "html", "same_as"))):
-                    if page_id != last:
-                        for data in capture(page_id, url, html.encode(), same_as, date):
-                            stream.write(data)
-                            count += 1
-                    last = page_id
+                for page_id, url, html, stored in zip(*(b.column(c).to_pylist() for c in ("page_id", "url", "html", "stored"))):
+                    number = number + 1 if (page_id, html) == last else 0
+                    last, payload = (page_id, html), html.encode()
+                    same_as = dict(stored).get(hashlib.sha256(payload).digest()) if stored else None
+                    if same_as is None and number and len(payload) >= min_bytes:
+                        same_as = page_id
+                    for data in capture(page_id, number, url, payload, same_as, date):
+                        stream.write(data)
+                        count += 1
         yield pa.RecordBatch.from_pydict({"name": [name], "records": [count]})
 
-    (pages.join(repeats, "page_id", "left").repartition("page_id").sortWithinPartitions("page_id")
-     .select("page_id", "url", "html", "same_as").mapInArrow(write, "name string, records long")
+    (pages.join(repeats, "page_id", "left").repartition("page_id").sortWithinPartitions("page_id", "html", "url")
+     .select("page_id", "url", "html", "stored").mapInArrow(write, "name string, records long")
      .write.parquet(f"{folder}/archives"))
 
 

@@ -237,6 +237,16 @@ def test_archives(spark):
     assert {i: bytes(found[i].response.payload).decode() for i in (2, 3, 4, 9)} == {2: "<p>ä</p>", 3: "", 4: "\r\n\r\n", 9: ""}
 
 
+def test_archives_hold_every_row_of_a_repeated_page(spark):
+    pages = [(1, "u", "old"), (1, "u", "new"), (1, "u", "new"), (2, "u", "old"), (0, "u", "new")]
+    folder = shared_folder(spark, "test")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    rows = captures(read_records(spark, folder)).collect()
+    stored = {r.capture_id: bytes(r.response.payload).decode() for r in rows if r.response.type == "response"}
+    assert len({r.capture_id for r in rows}) == 5 and sorted(stored.values()) == ["new", "old"]
+    assert sorted((int(r.metadata.fields.split()[1]), "u", stored[r.response.refers_to or r.capture_id]) for r in rows) == sorted(pages)
+
+
 def test_toxicity_gradients():
     network, texts = Network(), [b"some words to be read here", b"and other words"]
     network.w = {k: v.astype(np.float64) for k, v in network.w.items()}
