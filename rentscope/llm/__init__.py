@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training, as Spark jobs.
 
-Each module holds one operator on a table of documents (or web pages):
+Each module holds one operator on a table of documents, web pages or conversations:
 quality and toxicity scoring, exact and near duplicates, repeated passages,
-benchmark leaks, sequence packing, token files and web archives.
+benchmark leaks, sequence packing, token files, byte-pair encoding, web archives,
+shared conversation starts and conversation repair.
 """

@@ -2,24 +2,24 @@
 
 A byte-level vocabulary splits text before it merges anything, and never across a
 single space between two other characters. Each part between such spaces is
-encoded by the library the first time a task meets it and looked up afterwards;
-the ids are those of encoding the whole text.
+encoded the first time a task meets it and looked up afterwards; the ids are those
+of encoding the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 VOCABULARY = "byte_bpe_50k.json"
 
-#: Distinct parts that a process remembers, and how many of them, the most used ones, it keeps when there are more.
-MOST_PARTS, KEPT_PARTS = 300_000, 150_000
+#: Characters of distinct parts that a task remembers. It starts anew beyond them; frequent parts are soon back.
+MOST_HELD = 1 << 22
 #: Characters of text encoded at a time; a longer text is encoded alone.
 PORTION = 1 << 19
 #: New parts handed to the library at a time. Its results take far more memory than the ids taken from them.
@@ -34,116 +34,72 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places start, start + 1, ... of each span, one span after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
-class _Rows(dict):
-    """Row number of each part met so far; new parts are noted for encoding."""
-
-    def __init__(self, lead: str, encoder: Encoder):
-        self.lead, self.encoder = lead, encoder
-
-    def __missing__(self, part: str) -> int:
-        self[part] = row = len(self.encoder.sizes) + len(self.encoder.new)
-        self.encoder.new.append(self.lead + part)
-        return row
-
-
-class Encoder:
-    """Encodes lists of texts to flat arrays of ids."""
+class Parts:
+    """Encodes texts part by part. ``learn`` gives the ids of parts that are new, as bytes."""
+
+    def __init__(self, learn: Callable[[list[str]], list[bytes]]):
+        self.learn, self.held = learn, 0
+        self.marks = dict(zip(",.", learn([",", "."])))
+        self.first: dict[str, bytes] = {}
+        self.rest: dict[str, bytes] = {}
+
+    def _know(self, known: dict[str, bytes], parts: set[str], lead: str) -> None:
+        """Learn the parts that are new. A last comma or full stop behind a letter is a word of its own."""
+        new = parts.difference(known)
+        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
+        whole = list(new.difference(marked).union({p[:-1] for p in marked}.difference(known)))
+        if whole:
+            known.update(zip(whole, self.learn([lead + part for part in whole])))
+        known.update([(p, known[p[:-1]] + self.marks[p[-1]]) for p in marked])
+        self.held += sum(map(len, whole)) + sum(map(len, marked))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit numbers."""
+        out, a = [], 0
+        while a < len(texts):
+            z, held = a, 0
+            while z < len(texts) and (z == a or held + len(texts[z]) <= PORTION):
+                held += len(texts[z])
+                z += 1
+            out += self._encode(texts[a:z])
+            a = z
+        return out
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if self.held > MOST_HELD:
+            self.first, self.rest, self.held = {}, {}, 0
+        split = [_SINGLE_SPACE.split(t) if _GAP.search(t) else t.split(" ") for t in texts]
+        heads = [parts.pop(0) for parts in split]
+        self._know(self.first, set(heads), "")
+        self._know(self.rest, set().union(*split), " ")
+        find = self.rest.__getitem__
+        return [self.first[head] + b"".join(map(find, parts)) for head, parts in zip(heads, split)]
+
+
+class Encoder(Parts):
+    """Encodes texts by the tokenizers library."""
 
     def __init__(self, path: str):
         # Spark runs as many tasks as there are cores; threads of the library's own would only add memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ",."}
-        self.new: list[str] = []
-        self.first, self.rest = _Rows("", self), _Rows(" ", self)
-        self.ids = np.empty(0, np.uint32)
-        self.sizes, self.starts, self.uses = (np.empty(0, np.int64) for _ in range(3))
-
-    def _forget(self) -> None:
-        """Keep the parts used most, and halve their counts so that newer ones can catch up."""
-        kept = np.sort(np.argsort(-self.uses, kind="stable")[:KEPT_PARTS])
-        rows = np.full(len(self.sizes), -1)
-        rows[kept] = np.arange(len(kept))
-        rows = rows.tolist()
-        for known in (self.first, self.rest):
-            left = {part: rows[row] for part, row in known.items() if rows[row] >= 0}
-            known.clear()
-            known.update(left)
-        self.ids = self.ids[_spans(self.starts[kept], self.sizes[kept])]
-        self.sizes, self.uses = self.sizes[kept], self.uses[kept] // 2
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def _learn(self) -> None:
-        """Encode the parts that have no ids yet. A closing comma or full stop is a token of its own."""
-        known, new, bases = len(self.sizes), self.new, {}
-        if not new:
-            return
-        for i in range(len(new)):
-            part = new[i]
-            if part[0:1] == " " and part[-1] in ",." and part[-2].isalpha():
-                bases[i] = self.rest[part[1:-1]], part[-1]
-        whole, lists = [i for i in range(len(new)) if i not in bases], [[]] * len(new)
-        for a in range(0, len(whole), NEW_PARTS):
-            some = whole[a:a + NEW_PARTS]
-            for i, found in zip(some, self.tokenizer.encode_batch_fast([new[i] for i in some], add_special_tokens=False)):
-                lists[i] = found.ids
-        for i, (base, mark) in bases.items():
-            ids = lists[base - known] if base >= known else self.ids[self.starts[base]:self.starts[base] + self.sizes[base]].tolist()
-            lists[i] = ids + self.marks[mark]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])
-        self.sizes, self.uses = np.concatenate([self.sizes, sizes]), np.concatenate([self.uses, np.zeros_like(sizes)])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.new.clear()
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in a row, number of ids of each text)."""
-        if len(self.sizes) > MOST_PARTS:
-            self._forget()
-        rows, counts = [], []
-        for text in texts:
-            parts = _SINGLE_SPACE.split(text) if _GAP.search(text) else text.split(" ")
-            counts.append(len(parts))
-            rows.append(self.first[parts[0]])
-            rows.extend(map(self.rest.__getitem__, parts[1:]))
-        self._learn()
-        rows = np.array(rows, np.int64)
-        sizes = self.sizes[rows]
-        self.uses += np.bincount(rows, minlength=len(self.uses))
-        per_text = np.add.reduceat(sizes, np.cumsum(counts) - counts) if counts else np.empty(0, np.int64)
-        return self.ids[_spans(self.starts[rows], sizes)], per_text
-
-
-_ENCODERS: dict[str, Encoder] = {}
+        super().__init__(self._by_library)
 
+    def _by_library(self, parts: list[str]) -> list[bytes]:
+        out = []
+        for a in range(0, len(parts), NEW_PARTS):
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(parts[a:a + NEW_PARTS], add_special_tokens=False)]
+            data, ends = np.fromiter(chain.from_iterable(lists), "<u4").tobytes(), np.cumsum([0, *map(len, lists)]) * 4
+            out += [data[i:j] for i, j in pairwise(ends.tolist())]
+        return out
 
-def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(doc_id, ids with the end id) of each row of (doc_id, text) batches.
 
-    The encoder stays in the worker process, so later tasks find its words known.
-    """
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    encoder = _ENCODERS[path]
+def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(doc_id, ids with the end id) of each row of (doc_id, text) batches."""
+    encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
     for b in batches:
-        for i in range(0, b.num_rows, 1000):
-            names, texts = (b.column(c).slice(i, 1000).to_pylist() for c in ("doc_id", "text"))
-            a = 0
-            while a < len(texts):
-                z, held = a, 0
-                while z < len(texts) and (z == a or held + len(texts[z]) <= PORTION):
-                    held += len(texts[z])
-                    z += 1
-                ids, sizes = encoder.encode(texts[a:z])
-                at = 0
-                for name, n in zip(names[a:z], sizes.tolist()):
-                    yield name, np.append(ids[at:at + n], np.uint32(end_id))
-                    at += n
-                a = z
+        for i in range(0, b.num_rows, 500):
+            names, texts = (b.column(c).slice(i, 500).to_pylist() for c in ("doc_id", "text"))
+            for name, ids in zip(names, encoder.encode(texts)):
+                yield name, np.frombuffer(ids + end, "<u4")

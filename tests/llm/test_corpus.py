@@ -183,9 +183,8 @@ def test_encoder_gives_the_ids_of_whole_texts():
     odd = ["", " ", "  ", "a  b", " a", "a ", "a \n b", "don't stop. I'll, go", "é, ß. 12, 3.", "a\x1c b\x85 c", "\ta\t b", "日本 語, x"]
     odd += [a + b for a in odd for b in odd]
     encoder = Encoder(vocabulary_path())
-    ids, sizes = encoder.encode(odd)
     whole = encoder.tokenizer.encode_batch(odd, add_special_tokens=False)
-    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [e.ids for e in whole]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(odd)] == [e.ids for e in whole]
 
 
 def test_token_files(spark, docs, rows):
