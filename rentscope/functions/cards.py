@@ -2,8 +2,8 @@
 
 Pages are split into tags and text by one regular expression, and a small
 tree builder applies the HTML5 rules that card markup needs: void elements,
-implied ends of ``p`` and ``li``, which open elements an end tag may close,
-self-closing slashes ignored on ordinary elements, and comments, templates and
+implied ends of paragraphs and list entries, which open elements an end tag may close,
+self-closing slashes ignored outside inline drawings, and comments, templates and
 raw text holding no elements of the page. Entities are decoded with the
 standard library's HTML5 table. Spark's XML functions cannot be used
 because the pages are not well-formed XML.
@@ -104,6 +104,12 @@ STOPS = ({"p": SCOPE_BOUNDARY | {"button"}, "li": SCOPE_BOUNDARY | {"ul", "ol"}}
          | dict.fromkeys("table tbody thead tfoot tr td th caption".split(), frozenset(("table", "template"))))
 # Table parts that end where the next of their kind starts.
 NEXT_PART = {"tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+# List entries that end where the next one starts, unless a block other than ITEM_HOLDERS stands between.
+NEXT_ITEM = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+ITEM_STOPS = BLOCKS - {"address", "div", "p"}
+# Drawings follow XML's rules for "/>" and have no raw text, except inside the parts that hold page content again.
+DRAWINGS = frozenset(("svg", "math"))
+DRAWN_TEXT = frozenset(("foreignobject", "desc", "title"))
 
 
 def _attribute_text(value: str) -> str:
@@ -142,14 +148,20 @@ class TreeBuilder:
         if i:
             del self.open[i:]
 
+    def in_drawing(self) -> bool:
+        return self.open[self._in_scope(DRAWINGS | DRAWN_TEXT)].tag in DRAWINGS
+
     def text(self, text: str) -> None:
         self.open[-1].children.append(text)
 
-    def start(self, tag: str, attrs: dict) -> None:
+    def start(self, tag: str, attrs: dict, ended: bool = False) -> None:
+        """Add an element. ``ended`` tells that its tag closes it as well."""
         if tag in CLOSES_P:
             self._close(self._in_scope(("p",), STOPS["p"]))
-        if tag == "li":
-            self._close(self._in_scope(("li",), STOPS["li"]))
+        if tag in NEXT_ITEM:
+            self._close(self._in_scope(NEXT_ITEM[tag], ITEM_STOPS))
+        elif tag == "option" and self.open[-1].tag == "option":
+            self.open.pop()
         elif tag in NEXT_PART:
             self._close(self._in_scope(NEXT_PART[tag], STOPS[tag]))
         elif tag == "a":
@@ -158,7 +170,7 @@ class TreeBuilder:
             self.open.pop()
         node = Node(tag, attrs, self.open[-1])
         self.open[-1].children.append(node)
-        if tag not in VOID:
+        if tag not in VOID and not ended:
             self.open.append(node)
 
     def end(self, tag: str) -> None:
@@ -175,7 +187,7 @@ class TreeBuilder:
 
 
 def build_tree(page: str) -> Node:
-    tree, pos = TreeBuilder(), 0
+    tree, pos, page = TreeBuilder(), 0, page.replace("\r\n", "\n").replace("\r", "\n")
     while m := TOKEN.search(page, pos):
         if m.start() > pos:
             tree.text(htmllib.unescape(page[pos:m.start()]))
@@ -186,8 +198,10 @@ def build_tree(page: str) -> Node:
         if m[1]:
             tree.end(tag)
             continue
-        tree.start(tag, _attrs(m[3]))
-        if tag in RAW_TEXT:
+        slash = page[pos - 2] == "/"
+        drawn = (slash or tag in RAW_TEXT) and tree.in_drawing()
+        tree.start(tag, _attrs(m[3]), slash and (drawn or tag in DRAWINGS))
+        if tag in RAW_TEXT and not drawn:
             body = RAW_END[tag].search(page, pos)
             if tag not in NO_TEXT:
                 tree.text(htmllib.unescape(page[pos:body.start()]))

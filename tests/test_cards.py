@@ -116,6 +116,31 @@ def test_faulty_markup_loses_no_card(first):
     assert found == [("1", "/l-1", "Uno", "Calle 1"), ("2", "/l-2", "Dos", "Calle 2")]
 
 
+@pytest.mark.parametrize("icon", [
+    "<svg><title/><path d='M0 0'/></svg>", "<svg viewBox='0 0 9 9'><style/><g><path/></g></svg>",
+    "<svg><style>.a{fill:red}</style><script/></svg>", "<svg/>",
+    "<svg><foreignObject><style>a > b {}</style></foreignObject><title/></svg>",
+])
+def test_inline_drawings_lose_no_card(icon):
+    cards = parse_page("".join(
+        f'<div class="listing__item"><a data-item-card="{i}" href="/{i}">{icon}<p class="card__address">Calle {i}</p></a></div>'
+        for i in range(3)))
+    assert [(c["id"], c["address"]) for c in cards] == [(str(i), f"Calle {i}") for i in range(3)]
+
+
+def test_definition_lists_and_options_end_at_the_next_one():
+    [c] = parse_page('<div class="listing__item"><dl><dt class="card__price">$ 100<dd class="card__expenses">$ 20'
+                     '<dt class="card__address">Calle <div>Uno</div></dl>'
+                     '<select><option class="card__title">Uno<option class="card__title--primary">Dos</select></div>')
+    assert (c["price_text"], c["expenses_text"], c["address"]) == ("$ 100", "$ 20", "Calle Uno")
+    assert (c["title"], c["location_text"]) == ("Uno", "Dos")
+
+
+def test_line_ends_are_normalised():
+    [c] = parse_page('<div class="listing__item">\r\n<p class="card__expenses">$ 20\r\nexpensas\rmás</p></div>')
+    assert c["expenses_text"] == "$ 20\nexpensas\nmás"
+
+
 def test_unclosed_table_cells():
     html = "<table><tr><td>" + SECOND + "<td>" + SECOND + "<tr><td>" + SECOND + "</table>" + SECOND
     assert [c["title"] for c in parse_page(html)] == ["Dos"] * 4
