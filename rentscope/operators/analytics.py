@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rentscope import profile as P
 from rentscope.operators import medians as M
+from rentscope.sources.sinks import materialize
+
 
 def dollar_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("currency") == F.lit("USD"))
@@ -46,32 +48,13 @@ def market_kpis_by(clean: DataFrame, keys: Sequence[str], approx: bool = False,
                    accuracy: int = 10000) -> DataFrame:
     """Listing count and median rent, price per m² and area per group."""
     rows = dollar_rows(clean)
-    if keys and "zone" in keys:
+    if "zone" in keys:
         rows = rows.withColumn("zone", zone())
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_listings"))
     measures = _kpi_measures()
     if approx:
-        med = M.approx_grouped_medians(
-            rows.select(*keys, *[c.cast("double").alias(n) for n, c in measures.items()]),
-            keys, {n: F.col(n) for n in measures}, accuracy)
-    else:
-        med = M.bracketed_medians(rows, keys, measures)
-    if not keys:
-        return _one_row_kpis(counts, med)
-    cond = [counts[k].eqNullSafe(med[k]) for k in keys]
-    return (counts.join(med, cond, "left")
-            .select(*[counts[k] for k in keys], "n_listings", "median_rent",
-                    "median_price_m2", "median_area"))
-
-
-def _one_row_kpis(counts: DataFrame, med: DataFrame) -> DataFrame:
-    # Both sides are global aggregates with exactly one row (the median side
-    # may be empty); scalar subqueries combine them without a join.
-    empty = F.lit(None).cast("double")
-    return counts.select(
-        "n_listings",
-        *[F.coalesce(med.select(F.max(n)).scalar(), empty).alias(n)
-          for n in ("median_rent", "median_price_m2", "median_area")])
+        return M.approx_grouped_medians(rows, keys, {n: c.cast("double") for n, c in measures.items()},
+                                        accuracy, count="n_listings")
+    return M.bracketed_medians(rows, keys, measures, count="n_listings")
 
 
 def market_kpis(clean: DataFrame) -> DataFrame:
@@ -91,11 +74,7 @@ def approx_market_kpis(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def median_price_m2_by_state(clean: DataFrame) -> DataFrame:
-    ppm = price_per_m2(clean)
-    counts = ppm.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
-    med = M.bracketed_medians(ppm, ["state"], {"median_price_m2": F.col("price_m2")})
-    return (counts.join(med, counts["state"].eqNullSafe(med["state"]), "left")
-            .select(counts["state"], "n", "median_price_m2"))
+    return M.bracketed_medians(price_per_m2(clean), ["state"], {"median_price_m2": F.col("price_m2")}, count="n")
 
 
 def state_premium(by_state: DataFrame) -> DataFrame:
@@ -109,21 +88,9 @@ def state_premium(by_state: DataFrame) -> DataFrame:
 
 def zone_summary(clean: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Listing count, share and median price per m² per comuna or partido."""
-    rows = dollar_rows(clean).withColumn("zone", zone())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("state", "zone").agg(F.count(F.lit(1)).alias("n_listings"))
-    ratio = {"median_price_m2": F.when(F.col("price").isNotNull() & (F.col("area_m2") > 0),
-                                       F.col("price").cast("double")
-                                       / F.col("area_m2").cast("double"))}
-    if approx:
-        med = M.approx_grouped_medians(rows, ["state", "zone"], ratio, accuracy)
-    else:
-        med = M.bracketed_medians(rows, ["state", "zone"], ratio)
-    keys = ["state", "zone"]
-    return (counts.join(med, [counts[k].eqNullSafe(med[k]) for k in keys], "left")
-            .select(counts["state"], counts["zone"], "n_listings",
-                    (F.col("n_listings") / total).alias("share"),
-                    F.col("median_price_m2").cast("double").alias("median_price_m2")))
+    zones = market_kpis_by(clean, ["state", "zone"], approx, accuracy)
+    total = zones.select(F.sum("n_listings")).scalar()
+    return zones.select("state", "zone", "n_listings", (F.col("n_listings") / total).alias("share"), "median_price_m2")
 
 
 def _fit_rows(clean: DataFrame) -> DataFrame:
@@ -169,12 +136,10 @@ def price_size_regression(clean: DataFrame, keys: Sequence[str] = ("state",)) ->
 
 def scatter_with_fit(clean: DataFrame) -> DataFrame:
     """Every dollar listing's point with the fitted rent of its state's line."""
-    rows = _fit_rows(clean)
-    lines = price_size_regression(clean).select(F.col("state").alias("_state"), "slope",
-                                                "intercept")
-    return (rows.join(lines, rows["state"].eqNullSafe(lines["_state"]), "left")
-            .select("id", "state", F.col("x").alias("area_m2"), F.col("y").alias("price"),
-                    (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted")))
+    lines = materialize(price_size_regression(clean).select("state", "slope", "intercept"))
+    return M.join_groups(_fit_rows(clean), lines, ["state"]).select(
+        "id", "state", F.col("x").alias("area_m2"), F.col("y").alias("price"),
+        (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted"))
 
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 100, last: bool = False) -> DataFrame:

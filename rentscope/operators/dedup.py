@@ -9,6 +9,8 @@ large share of all rows is reduced inside each map task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,22 @@ from rentscope.schemas import LISTING_COLUMNS
 GROUP_KEYS = ("title_key", "address_key", "city_key", "bedrooms")
 
 
-def _keyed(df: DataFrame) -> DataFrame:
+def _keyed(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return df.select(
-        ci("title").alias("title_key"), ci("address").alias("address_key"),
+        *within, ci("title").alias("title_key"), ci("address").alias("address_key"),
         ci("city").alias("city_key"), F.col("bedrooms").alias("_bedrooms_key"),
         F.struct(*LISTING_COLUMNS).alias("_row"))
 
 
-def dedup_listings(df: DataFrame) -> DataFrame:
-    """One row per duplicate group: the one with the lowest id, NULL ids first."""
-    return (_keyed(df)
-            .groupBy("title_key", "address_key", "city_key", "_bedrooms_key")
+def dedup_listings(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per duplicate group: the one with the lowest id, NULL ids first.
+
+    Rows that differ in a column of ``within`` are never duplicates.
+    """
+    return (_keyed(df, within)
+            .groupBy(*within, "title_key", "address_key", "city_key", "_bedrooms_key")
             .agg(F.min("_row").alias("_row"))
-            .select("_row.*"))
+            .select(*within, "_row.*"))
 
 
 def duplicate_listing_groups(df: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ the scan's code-generated stage and pushes nothing but column pruning down.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ def _place_spaces(c: str) -> Column:
     return F.trim(F.replace(F.col(c), F.lit(NBSP), F.lit(" ")))
 
 
-def load_listings(staging: DataFrame) -> DataFrame:
-    """Staging rows in the typed listing layout.
+def load_listings(staging: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Staging rows in the typed listing layout, behind the columns ``within``.
 
     district becomes city and surface_m2 becomes area_m2; amounts become
     decimal(18,2), and values that do not fit become NULL.
     """
     return staging.select(
-        "id", "link", "address", "title",
+        *within, "id", "link", "address", "title",
         _place_spaces("district").alias("city"),
         _place_spaces("neighborhood").alias("neighborhood"),
         F.col("price").try_cast(MONEY).alias("price"),
@@ -50,12 +52,12 @@ def fold_accents(df: DataFrame) -> DataFrame:
     return df.withColumns({c: fold_text(c) for c in ("title", "city", "neighborhood")})
 
 
-def standardized_neighborhood(city: Column, nb: Column) -> Column:
+def standardized_neighborhood(city: Column, nb: Column, profile: P.Profile = P.DEFAULT) -> Column:
     """The neighbourhood after the ordered place rules, from the original pair."""
     rule = F.when(ci_eq(city, "Almagro") & ci_eq(nb, "Almagro Norte"), F.lit("Almagro"))
     rule = rule.when(ci_eq(city, "Centro") & ci_eq(nb, "Microcentro"), F.lit("Microcentro"))
-    rule = rule.when(ci_in(city, P.NEIGHBORHOOD_FROM_CITY), city)
-    for name in P.NEIGHBORHOOD_FIXED:
+    rule = rule.when(ci_in(city, profile.neighborhood_from_city), city)
+    for name in profile.neighborhood_fixed:
         rule = rule.when(ci_eq(city, name), F.lit(name))
     rule = rule.when(ci(city).like(P.MARTINEZ_PATTERN), F.lit(P.MARTINEZ))
     rule = rule.when(ci_eq(city, P.BUENOS_AIRES) & ci_in(nb, P.BUENOS_AIRES_PARTIDOS),
@@ -63,13 +65,16 @@ def standardized_neighborhood(city: Column, nb: Column) -> Column:
     return rule.otherwise(nb)
 
 
-def standardized_city(city: Column, nb: Column) -> Column:
+def standardized_city(city: Column, nb: Column, profile: P.Profile = P.DEFAULT) -> Column:
     """The city after the ordered place rules, from the original pair."""
     prefix = P.PARTIDO_PREFIX
-    rule = F.when(F.startswith(ci(city), F.lit(prefix.lower())),
+    rule = F.when(F.lit(False), city)
+    for cities, target in profile.first_city_rules:
+        rule = rule.when(ci_in(city, cities), F.lit(target))
+    rule = rule.when(F.startswith(ci(city), F.lit(prefix.lower())),
                   F.regexp_replace(city, "(?i)" + prefix, ""))
     buenos_aires = ci_eq(city, P.BUENOS_AIRES)
-    for cities, target in P.CITY_RULES:
+    for cities, target in profile.city_rules:
         cond = ci_in(city, cities)
         if target == "San Isidro":
             cond = cond | (buenos_aires & ci_eq(nb, "San Isidro"))
@@ -88,12 +93,12 @@ def standardize_city(df: DataFrame) -> DataFrame:
     return df.withColumn("city", standardized_city(F.col("city"), F.col("neighborhood")))
 
 
-def standardize_geography(df: DataFrame) -> DataFrame:
+def standardize_geography(df: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
     """Both place rules in one projection, each reading the original pair."""
     city, nb = F.col("city"), F.col("neighborhood")
     return df.withColumns({
-        "neighborhood": standardized_neighborhood(city, nb),
-        "city": standardized_city(city, nb),
+        "neighborhood": standardized_neighborhood(city, nb, profile),
+        "city": standardized_city(city, nb, profile),
     })
 
 
@@ -112,7 +117,7 @@ def _is_sale(profile: P.Profile) -> Column:
                       F.lit(False))
 
 
-def repair_prices(df: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
+def repair_prices(df: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
     """Drop unpriced and sale listings and blank values known to be wrong.
 
     A row whose sale test is unknown (NULL currency) stays.
@@ -126,7 +131,7 @@ def repair_prices(df: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
                 "area_m2": F.when(~(F.col("area_m2") < F.lit(profile.min_area_m2)),
                                   F.col("area_m2")),
             })
-            .select(*LISTING_COLUMNS))
+            .select(*within, *LISTING_COLUMNS))
 
 
 def rejected_listings(df: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:

@@ -14,11 +14,15 @@ Several measures share one pass: they are stacked into a long form first.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentscope.sources.sinks import materialize
+
 MEASURE = "_measure"
 VALUE = "_value"
 COUNT = "_count"
@@ -102,27 +106,19 @@ def with_every_group(measures: Mapping[str, Column]) -> dict:
 
 
 def approx_grouped_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
-                           accuracy: int = 10000) -> DataFrame:
-    """Approximate medians from mergeable quantile sketches.
+                           accuracy: int = 10000, count: str | None = None) -> DataFrame:
+    """Approximate medians from mergeable quantile sketches, and with ``count`` each group's number of rows.
 
     ``percentile_approx`` returns an observed value whose rank is within
     n / accuracy of the requested rank; sketches combine map-side, so even a
     group with most of the rows needs no full sort.
     """
-    return df.groupBy(*keys).agg(*[
+    rows = [F.count(F.lit(1)).alias(count)] if count else []
+    return df.groupBy(*keys).agg(*rows, *[
         F.percentile_approx(c, 0.5, accuracy).alias(name) for name, c in measures.items()
     ])
 
 
-def _join_groups(left: DataFrame, right: DataFrame, group: Sequence[str], how: str) -> DataFrame:
-    """Join on the group columns, NULL equal to NULL; keeps left's group columns."""
-    r = right.select(*[F.col(c).alias("_r" + c) for c in group],
-                     *[c for c in right.columns if c not in group])
-    cond = [F.col(c).eqNullSafe(F.col("_r" + c)) for c in group]
-    out = left.join(r, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(*["_r" + c for c in group])
-
-
 def _middle_values(hist: DataFrame, group: Sequence[str], value: str, total: str) -> DataFrame:
     """(group, median) from (group, total, value, count) rows.
 
@@ -146,47 +142,64 @@ def _middle_values(hist: DataFrame, group: Sequence[str], value: str, total: str
             .agg(((low + high) / 2.0).alias(MEDIAN)))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Rows with the columns of a table that has one row per group; NULL keys equal NULL."""
+    right = groups.withColumnsRenamed({k: f"_group_{k}" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return rows.join(right, on, how).drop(*[f"_group_{k}" for k in keys])
+
+
 def bracketed_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
-                      accuracy: int = 100_000, margin: float | None = None) -> DataFrame:
+                      accuracy: int = 100_000, margin: float | None = None, count: str | None = None) -> DataFrame:
     """Exact medians (as doubles) of several measures per group, for groups of
     any size and any number of distinct values.
 
-    1. A mergeable quantile sketch per group brackets the middle ranks:
-       ``lo`` and ``hi`` are sketch quantiles at 0.5 -/+ 2/accuracy, whose
-       rank error is at most n/accuracy, so the true middle values lie in
-       [lo, hi].
-    2. Only values inside the bracket are counted per distinct value; values
-       below ``lo`` collapse into one count per group and values above ``hi``
-       are dropped. A task therefore sorts about 4n/accuracy values of its
-       group, not n.
+    1. One pass brackets the middle ranks of every group and measure with a
+       mergeable quantile sketch: ``lo`` and ``hi`` are its quantiles at 0.5 -/+
+       2/accuracy, whose rank error is at most n/accuracy, so the true middle values
+       lie in [lo, hi]. The brackets are stored, one row per group.
+    2. A second pass joins them to the rows and counts the distinct values inside;
+       values below ``lo`` collapse into one count and those above ``hi`` are dropped.
+       A task therefore sorts about 4n/accuracy values of its group, not n.
     3. A running count over the bracket, offset by the count below it, finds
        the values at the middle ranks.
 
-    Should a bracket ever miss a middle rank, that group alone is recomputed
-    from its full value histogram, so the result stays exact.
+    Should a bracket ever miss a middle rank, that group alone is counted again
+    without one, so the result stays exact.
+
+    One row per group that has a value; with ``count``, one per group, and a column of
+    that name with its number of rows. Without keys there is always one row.
     """
-    group = [*keys, MEASURE]
-    long = (df.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(name).alias(MEASURE), c.cast("double").alias(VALUE))
-        for name, c in measures.items()])))
-        .where(F.col(VALUE).isNotNull()))
+    names, group = list(measures), list(keys) or ["_all"]
     margin = 2.0 / accuracy if margin is None else margin
-    stats = (long.groupBy(*group)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(VALUE, F.array(F.lit(max(0.0, 0.5 - margin)),
-                                                     F.lit(min(1.0, 0.5 + margin))),
-                                      accuracy).alias("_bounds"))
-             .select(*group, "_n", F.col("_bounds")[0].alias("_lo"),
-                     F.col("_bounds")[1].alias("_hi")))
-    keyed = _join_groups(long, stats, group, "inner")
-    inside = (keyed.where(F.col(VALUE) <= F.col("_hi"))
-              .select(*group, "_n",
-                      F.when(F.col(VALUE) >= F.col("_lo"), F.col(VALUE)).alias("_v"))
-              .groupBy(*group, "_n", "_v").agg(F.count(F.lit(1)).alias(COUNT)))
-    exact = _middle_values(inside, group, "_v", "_n").where(F.col(MEDIAN).isNotNull())
-    groups = stats.select(*group)
-    missed = _join_groups(groups, exact, group, "left_anti")
-    retry = (_join_groups(keyed, missed, group, "left_semi")
-             .groupBy(*group, "_n", VALUE).agg(F.count(F.lit(1)).alias(COUNT)))
-    retried = _middle_values(retry, group, VALUE, "_n")
-    return widen(exact.unionByName(retried), keys, list(measures), T.DoubleType())
+    places = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
+    rows = df.select(*keys, *[c.cast("double").alias(n) for n, c in measures.items()])
+    brackets = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.struct(F.count(n).alias("n"), F.percentile_approx(n, places, accuracy).alias("ends")).alias(f"_in_{n}") for n in names])
+    if not keys:
+        rows, brackets = (t.withColumn("_all", F.lit(0)) for t in (rows, brackets))
+    brackets = materialize(brackets)
+    found = materialize(_medians_inside(rows, brackets, group, names))
+    missed = found.where(reduce(or_, [(F.col(f"_in_{n}.n") > 0) & F.col(n).isNull() for n in names]))
+    if not missed.isEmpty():
+        everything = F.array(F.lit(float("-inf")), F.lit(float("inf")))
+        whole = missed.select(*group, "_rows", *[F.struct(F.col(f"_in_{n}.n"), everything.alias("ends")).alias(f"_in_{n}")
+                                                 for n in names])
+        redone = _medians_inside(join_groups(rows, whole.select(*group), group, "left_semi"), whole, group, names)
+        found = join_groups(found, missed.select(*group), group, "left_anti").unionByName(redone)
+    if count is None and keys:
+        found = found.where(reduce(or_, [F.col(f"_in_{n}.n") > 0 for n in names]))
+    return found.select(*keys, *([F.col("_rows").alias(count)] if count else []), *names)
+
+
+def _medians_inside(rows: DataFrame, brackets: DataFrame, group: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The brackets with each measure's median, NULL where a middle rank lies outside."""
+    inside = F.filter(F.array(*[
+        F.struct(F.lit(n).alias(MEASURE), F.col(f"_in_{n}.n").alias("_n"), F.col(n).alias("_v"), F.col(f"_in_{n}.ends").alias("_ends"))
+        for n in names]), lambda m: m["_v"] <= m["_ends"][1])
+    counts = (join_groups(rows, brackets, group, "inner").select(*group, F.inline(inside))
+              .withColumn("_v", F.when(F.col("_v") >= F.col("_ends")[0], F.col("_v")))
+              .groupBy(*group, MEASURE, "_n", "_v").agg(F.count(F.lit(1)).alias(COUNT)))
+    middle = _middle_values(counts, [*group, MEASURE], "_v", "_n")
+    return join_groups(brackets, widen(middle, group, names, T.DoubleType()), group)

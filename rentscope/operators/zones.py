@@ -14,6 +14,7 @@ from rentscope.functions.text import ci
 from rentscope.operators import medians as M
 from rentscope.operators.analytics import dollar_rows, zone
 from rentscope.operators.enrich import comuna_lookup
+from rentscope.sources.sinks import materialize
 
 ZONE = ["state", "zone"]
 
@@ -50,10 +51,11 @@ def size_adjusted_rent_by_zone(clean: DataFrame) -> DataFrame:
 
 def bargain_listings(clean: DataFrame, most: int = 10) -> DataFrame:
     """The listings of each zone whose rent lies furthest below what their size and zone suggest."""
-    points, lines = _points(clean), _zone_lines(_points(clean)).withColumnsRenamed({"state": "_state", "zone": "_zone"})
+    points = _points(clean)
+    lines = materialize(_zone_lines(points))
     expected = F.coalesce(F.col("level") + F.col("slope") * F.col("area_m2"), F.col("mean_price"))
     order = Window.partitionBy(*ZONE).orderBy("gap", "id", "link", "address")
-    return (points.join(lines, points["state"].eqNullSafe(lines["_state"]) & points["zone"].eqNullSafe(lines["_zone"]))
+    return (M.join_groups(points, lines, ZONE)
             .withColumn("expected_rent", expected).withColumn("gap", F.col("price") - F.col("expected_rent"))
             .where("price > 0 AND gap < -0.01")
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
@@ -70,14 +72,11 @@ def monthly_cost_report(clean: DataFrame) -> DataFrame:
         F.struct(F.lit(level).alias("level"), *[(F.col(k) if k in keys[:n] else F.lit(None).cast(rows.schema[k].dataType)).alias(k)
                                                 for k in keys])
         for level, n in (("rooms", 3), ("zone", 2), ("state", 1), ("all", 0))]))
-    rows, keys = rows.select(levels, "cost", "share"), ["level", *keys]
+    found = M.bracketed_medians(rows.select(levels, "cost", "share"), ["level", *keys],
+                                {"median_cost": F.col("cost"), "median_expense_share": F.col("share")}, count="n_listings")
     # The overall row stands even without listings.
-    overall = rows.sparkSession.range(1).select(F.lit("all").alias("level"), F.lit(0).alias("_n"))
-    counts = (rows.select(*keys, F.lit(1).alias("_n")).unionByName(overall, allowMissingColumns=True)
-              .groupBy(*keys).agg(F.sum("_n").alias("n_listings")))
-    found = M.bracketed_medians(rows, keys, {"median_cost": F.col("cost"), "median_expense_share": F.col("share")})
-    return (counts.join(found, [counts[k].eqNullSafe(found[k]) for k in keys], "left")
-            .select(*[counts[k] for k in keys], "n_listings", "median_cost", "median_expense_share"))
+    overall = rows.sparkSession.createDataFrame([("all",)], "level string").join(found.where("level = 'all'"), "level", "left")
+    return found.where("level <> 'all'").unionByName(overall.withColumn("n_listings", F.coalesce("n_listings", F.lit(0))))
 
 
 def unmapped_neighborhoods(clean: DataFrame) -> DataFrame:

@@ -12,7 +12,11 @@ input tables; they are the runnable entry points of each step.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope import profile as P
 from rentscope.operators import dedup, enrich, impute, listings, money
@@ -20,33 +24,45 @@ from rentscope.sources import tables
 from rentscope.sources.sinks import materialize
 
 
-def standardized_listings(staging: DataFrame) -> DataFrame:
-    return (staging.transform(listings.load_listings)
-            .transform(listings.fold_accents)
-            .transform(listings.standardize_geography))
+def standardized_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+    return listings.standardize_geography(listings.fold_accents(listings.load_listings(staging, within)), profile)
+
+
+def repaired_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+    return listings.repair_prices(standardized_listings(staging, profile, within), profile, within)
+
 
+def deduplicated_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+    """Stored, since gap filling reads the deduplicated listings several times."""
+    return materialize(dedup.dedup_listings(repaired_listings(staging, profile, within), within))
 
-def repaired_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
-    return listings.repair_prices(standardized_listings(staging), profile)
 
+def imputed_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+    return impute.impute_listings(deduplicated_listings(staging, profile, within), within)
 
-def deduplicated_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
-    return dedup.dedup_listings(repaired_listings(staging, profile))
 
+def converted_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+    return money.convert_to_usd(imputed_listings(staging, profile, within), profile)
 
-def imputed_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
-    """Gap filling reads the deduplicated listings several times (medians,
-    then rows), so they are checkpointed once in the shared folder first."""
-    return impute.impute_listings(materialize(deduplicated_listings(staging, profile)))
 
+def clean_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+    """The whole cleaning chain. With ``within``, the rows of each value of those columns
+    are cleaned on their own: neither duplicates nor medians reach over to others."""
+    return enrich.enrich_listings(converted_listings(staging, profile, within), profile)
 
-def converted_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
-    return money.convert_to_usd(imputed_listings(staging, profile), profile)
 
+def clean_by_profile(staging: DataFrame, profiles: Mapping[str, P.Profile]) -> DataFrame:
+    """The clean listings under each profile, named in a column ``profile``.
 
-def clean_listings(staging: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
-    """The whole cleaning chain as one lazy plan."""
-    return enrich.enrich_listings(converted_listings(staging, profile))
+    Staging rows are loaded and folded once. Each profile's place and price rules are a
+    projection of them, and one run of deduplication and gap filling serves all profiles.
+    """
+    folded, key = materialize(listings.fold_accents(listings.load_listings(staging))), ["profile"]
+    ruled = [listings.repair_prices(listings.standardize_geography(folded, p).withColumn("profile", F.lit(name)), p, key)
+             for name, p in profiles.items()]
+    filled = materialize(impute.impute_listings(materialize(dedup.dedup_listings(reduce(DataFrame.unionByName, ruled), key)), key))
+    return reduce(DataFrame.unionByName, [
+        enrich.enrich_listings(money.convert_to_usd(filled.where(F.col("profile") == name), p), p) for name, p in profiles.items()])
 
 
 # Runnable steps over the folder of input tables.
@@ -84,7 +100,7 @@ def rejected_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deduplicated_listings(_staging(spark, data_dir))
+    return dedup.dedup_listings(repaired_listings(_staging(spark, data_dir)))
 
 
 def duplicate_listing_groups_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +108,11 @@ def duplicate_listing_groups_table(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def geo_medians_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impute.geo_medians(deduplicated_listings(_staging(spark, data_dir)))
+    return impute.geo_medians(dedup_listings_table(spark, data_dir))
 
 
 def approx_geo_medians_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impute.approx_geo_medians(deduplicated_listings(_staging(spark, data_dir)))
+    return impute.approx_geo_medians(dedup_listings_table(spark, data_dir))
 
 
 def impute_by_geography_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +120,11 @@ def impute_by_geography_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_bin_medians_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    geo = impute.impute_by_geography(deduplicated_listings(_staging(spark, data_dir)))
-    return impute.area_bin_medians(geo)
+    return impute.area_bin_medians(impute_by_geography_table(spark, data_dir))
 
 
 def impute_by_area_bin_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    geo = impute.impute_by_geography(deduplicated_listings(_staging(spark, data_dir)))
-    return impute.impute_by_area_bin(geo)
+    return impute.impute_by_area_bin(impute_by_geography_table(spark, data_dir))
 
 
 def impute_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ report starts from stored Parquet instead of recomputing the cleaning.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope import profile as P
 from rentscope.operators import analytics as A
 from rentscope.operators import zones
 from rentscope.plans import cleaning as C
@@ -108,6 +110,34 @@ def unmapped_neighborhoods_table(spark: SparkSession, data_dir: str) -> DataFram
     return zones.unmapped_neighborhoods(_stored_clean(spark, data_dir))
 
 
+#: Settings whose influence on the zone figures is compared, each against the first.
+PROFILES = {
+    "reference": P.DEFAULT,
+    "rate_1551": P.Profile(exchange_rate=1551),
+    "min_area_20": P.Profile(min_area_m2=20),
+    "more_comunas": P.Profile(comunas=(*P.COMUNAS, ("Comuna 13", ("Nuñez",)), ("Comuna 2", ("Barrio Norte",)),
+                                       ("Comuna 1", ("Monserrat",)))),
+    "one_matanza": P.Profile(first_city_rules=((("Partido de La Matanza",), "Ramos Mejia"),)),
+}
+
+
+def compare_profiles_table(spark: SparkSession, data_dir: str, profiles: Mapping[str, P.Profile] | None = None) -> DataFrame:
+    """The zone figures under several cleaning profiles, to see how far they depend on rate, thresholds and place rules."""
+    clean = materialize(C.clean_by_profile(Tb.read_staging_listings(spark, data_dir), profiles or PROFILES))
+    return A.market_kpis_by(clean, ["profile", "state", "zone"])
+
+
+def rent_trend_by_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median dollar rent and rent per square metre in each state for each crawl date.
+
+    Each date's captures are cleaned on their own, so a further run changes only its own date.
+    """
+    snapshots = Tb.read_listing_snapshots(spark, data_dir).withColumn("crawl_date", F.to_date("fecha_scrape"))
+    day = ["crawl_date"]
+    clean = materialize(C.clean_listings(Sn.snapshots_to_staging(snapshots, day), within=day))
+    return A.market_kpis_by(clean, ["crawl_date", "state"]).drop("median_area")
+
+
 # Jobs that write their tables.
 
 def clean_listings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -122,6 +122,12 @@ class Profile:
     location_prefix_len: int = 28        # len('Departamento en Alquiler en ')
     repeat_run_stop: int = 5             # consecutive repeats that end a run
     regions: tuple = field(default=REGIONS)
+    neighborhood_from_city: tuple = NEIGHBORHOOD_FROM_CITY
+    neighborhood_fixed: tuple = NEIGHBORHOOD_FIXED
+    first_city_rules: tuple = ()         # like city_rules, but before 'Partido de ' is cut
+    city_rules: tuple = CITY_RULES
+    comunas: tuple = COMUNAS
+    address_overrides: tuple = ADDRESS_OVERRIDES
 
 
 DEFAULT = Profile()

@@ -39,12 +39,14 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(publish(spark, path, df.write.parquet))
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Cut the lineage of an intermediate read by several later steps.
+def materialize(df: DataFrame) -> DataFrame:
+    """Store an intermediate that later steps read several times, and return it as read back.
 
-    Uses a reliable checkpoint in the cluster's checkpoint folder, which
-    survives the loss of the executors that computed it.
+    It becomes a Parquet table in the cluster's checkpoint folder, which survives the
+    loss of the executors that computed it. Later steps read only the columns they
+    need, and Spark knows its size, so that it broadcasts a small one without shuffling
+    what it is joined to.
     """
-    spark = spark or df.sparkSession
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession)}/intermediate-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

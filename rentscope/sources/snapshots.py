@@ -10,6 +10,8 @@ files read back with a fixed schema.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +81,8 @@ def approx_distinct_listings(snapshot: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("id", rsd).alias("n_ids"))
 
 
-def snapshots_to_staging(snapshot: DataFrame) -> DataFrame:
-    """Snapshot rows in the English staging layout, repeats kept.
+def snapshots_to_staging(snapshot: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Snapshot rows in the English staging layout behind the columns ``within``, repeats kept.
 
     Empty text becomes NULL first. A city barrio is printed as
     'X, Capital Federal', which leaves (X, NULL); it becomes
@@ -91,7 +93,7 @@ def snapshots_to_staging(snapshot: DataFrame) -> DataFrame:
     s = snapshot.withColumns(text)
     city_barrio = F.col("barrio").isNotNull() & F.col("sub_barrio").isNull()
     return s.select(
-        digits_to_long("id").alias("id"),
+        *within, digits_to_long("id").alias("id"),
         "link",
         F.col("direccion").alias("address"),
         F.col("titulo").alias("title"),

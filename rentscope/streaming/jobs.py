@@ -32,6 +32,7 @@ from rentscope.plans.outputs import job_output
 from rentscope.sources import pages as Pg
 from rentscope.sources import snapshots as Sn
 from rentscope.sources import tables as Tb
+from rentscope.sources.sinks import current_version, publish
 
 RUN = ["region", "run_id"]
 BATCH = "batch_id"
@@ -60,14 +61,14 @@ def source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_path(spark, path))
 
 
-def _run_until_caught_up(query_df: DataFrame, out: str, batch_fn, mode: str) -> None:
+def run_until_caught_up(query_df: DataFrame, out: str, batch_fn, mode: str) -> None:
     q = (query_df.writeStream.outputMode(mode)
          .option("checkpointLocation", os.path.join(out, "_checkpoint"))
          .foreachBatch(batch_fn)
@@ -78,7 +79,7 @@ def _run_until_caught_up(query_df: DataFrame, out: str, batch_fn, mode: str) ->
         raise q.exception()
 
 
-def _write_updates(path: str):
+def write_updates(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -86,22 +87,45 @@ def _write_updates(path: str):
     return write
 
 
+def _latest_updates(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Per key, the row of the latest batch that updated it, with the batch."""
+    stored = StructType([*schema, StructField(BATCH, LongType())])
+    updates = spark.read.schema(stored).parquet(path)
+    if path_exists(spark, f"{path}-merged/versions"):
+        merged = spark.read.schema(stored).parquet(current_version(spark, f"{path}-merged"))
+        # The folders of merged batches are neither listed for their rows nor read.
+        updates = updates.where(F.col(BATCH) > merged.agg(F.max(BATCH)).first()[0]).unionByName(merged)
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    return updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
     """Per key, the row of the latest batch that updated it."""
-    updates = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])).parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return (updates.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn", BATCH))
+    return _latest_updates(spark, path, keys, schema).drop(BATCH)
+
+
+def merge_updates(spark: SparkSession, path: str, keys: list[str], schema: StructType, every: int = 10) -> None:
+    """Store the latest row per key as one table once ``every`` batches have come since the last time.
+
+    Readers then start from that table. The merged batches' folders stay for their owner to remove.
+    """
+    merged, last = f"{path}-merged", spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    before = -1
+    if path_exists(spark, f"{merged}/versions"):
+        before = spark.read.parquet(current_version(spark, merged)).agg(F.max(BATCH)).first()[0]
+    if last is not None and last - before >= every:
+        publish(spark, merged, _latest_updates(spark, path, keys, schema).write.parquet)
 
 
 # Per-run snapshot counts.
 
 def stream_snapshot_counts(spark: SparkSession, snapshots_path: str, out: str,
                            max_files: int | None = None) -> DataFrame:
-    rows = _stream(spark, snapshots_path, S.LISTING_SNAPSHOTS, max_files)
+    rows = read_stream(spark, snapshots_path, S.LISTING_SNAPSHOTS, max_files)
     counts = rows.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n"))
     updates = os.path.join(out, "updates")
-    _run_until_caught_up(counts, out, _write_updates(updates), "update")
+    run_until_caught_up(counts, out, write_updates(updates), "update")
+    merge_updates(spark, updates, RUN, counts.schema)
     return latest_per_key(spark, updates, RUN, counts.schema).select(*RUN, "n")
 
 
@@ -115,10 +139,11 @@ def stream_snapshot_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_manifest(spark: SparkSession, pages_path: str, regions: DataFrame, out: str,
                          max_files: int | None = None) -> DataFrame:
-    pages = _stream(spark, pages_path, S.LISTING_PAGES, max_files)
+    pages = read_stream(spark, pages_path, S.LISTING_PAGES, max_files)
     stats = Pg.page_stats(pages, regions)
     updates = os.path.join(out, "page_stats")
-    _run_until_caught_up(stats, out, _write_updates(updates), "update")
+    run_until_caught_up(stats, out, write_updates(updates), "update")
+    merge_updates(spark, updates, Pg.PAGE, stats.schema)
     current = latest_per_key(spark, updates, Pg.PAGE, stats.schema)
     return Pg.manifest_from_stats(current)
 
@@ -132,23 +157,28 @@ def stream_page_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Snapshot rows.
 
-#: Rows that the snapshot of each touched run has after a batch.
+#: Runs that a batch brought pages of, and the rows that each one's snapshot has after it.
+TOUCHED = StructType([*(StructField(c, StringType()) for c in RUN), StructField(BATCH, LongType())])
 RUN_ROWS = StructType([*(StructField(c, StringType()) for c in RUN), StructField("n_rows", LongType())])
 
 
-def _parsed_rows_of(spark: SparkSession, parsed_dir: str, touched: DataFrame) -> DataFrame:
-    """Stored parsed rows of the touched runs; the join prunes the folders of other runs."""
+def parsed_rows_of(spark: SparkSession, parsed_dir: str, touched: DataFrame) -> DataFrame:
+    """Stored parsed rows of the touched runs.
+
+    ``touched`` is read from a table with a filter on it, by which Spark knows that it
+    is worth finding the runs first and reading only their folders.
+    """
     return (spark.read.schema(S.PARSED_CARDS).option("basePath", parsed_dir).parquet(parsed_dir)
             .join(touched, RUN, "left_semi"))
 
 
 def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: DataFrame, out: str,
                              max_files: int | None = None) -> DataFrame:
-    pages = _stream(spark, pages_path, S.LISTING_PAGES, max_files)
+    pages = read_stream(spark, pages_path, S.LISTING_PAGES, max_files)
     parsed = K.parse_pages(Pg.usable_pages(pages, regions))
     parsed_dir = os.path.join(out, "parsed")
     snap_dir = os.path.join(out, "snapshot")
-    counts_dir = os.path.join(out, "run_rows")
+    counts_dir, touched_dir = os.path.join(out, "run_rows"), os.path.join(out, "touched_runs")
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         # The batch is used three times (stored, its runs listed, joined), so
@@ -159,14 +189,15 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
             (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*RUN, BATCH).parquet(parsed_dir))
-            touched = batch.select(*RUN).distinct()
-            all_parsed = _parsed_rows_of(spark, parsed_dir, touched)
+            write_updates(touched_dir)(batch.select(*RUN).distinct(), batch_id)
+            touched = spark.read.schema(TOUCHED).parquet(touched_dir).where(F.col(BATCH) == batch_id).select(*RUN)
+            all_parsed = parsed_rows_of(spark, parsed_dir, touched)
             snapshot = K.snapshot_from_parsed(all_parsed, regions).persist()
             Sn.write_snapshot(snapshot, snap_dir)
             # Row counts of every touched run, 0 included, so that a run whose
             # rows all disappeared is hidden from readers of the result.
             counts = snapshot.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n_rows"))
-            _write_updates(counts_dir)(
+            write_updates(counts_dir)(
                 touched.join(counts, RUN, "left")
                 .select(*RUN, F.coalesce("n_rows", F.lit(0)).alias("n_rows")), batch_id)
         finally:
@@ -174,9 +205,10 @@ def stream_pages_to_snapshot(spark: SparkSession, pages_path: str, regions: Data
                 snapshot.unpersist()
             batch.unpersist()
 
-    _run_until_caught_up(parsed, out, rebuild, "append")
+    run_until_caught_up(parsed, out, rebuild, "append")
     if not path_exists(spark, snap_dir):
         return spark.createDataFrame([], S.LISTING_SNAPSHOTS)
+    merge_updates(spark, counts_dir, RUN, RUN_ROWS)
     live = latest_per_key(spark, counts_dir, RUN, RUN_ROWS).where(F.col("n_rows") > 0).select(*RUN)
     return (Sn.read_snapshots(spark, snap_dir).join(live, RUN, "left_semi")
             .select(*K.SNAPSHOT_ORDER))
