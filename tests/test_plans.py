@@ -1,8 +1,5 @@
 """Plan checks: pushdown reaches the scans, Python runs only in the page parse,
-no Cartesian products, and only card rows are shuffled by key.
-
-A single-split input is spread round-robin before the parse so that every
-core parses; inputs of many splits are parsed in place."""
+no Cartesian products, and only card rows are shuffled by key."""
 
 import contextlib
 import io
