@@ -1,12 +1,11 @@
-"""Removing repeated byte strings by a radix sort of suffixes, no deeper than the threshold.
+"""Removing repeated byte strings by the fingerprints of all windows of the threshold's length.
 
-Suffixes are ordered only as far as strings of 100 bytes need, by two digits, the
-most significant first. The leading digit is the smallest fingerprint of the
-50-byte strings inside the first 100 bytes: equal strings share it, and since
-neighbouring suffixes mostly have the same one, few are exchanged. A suffix alone
-with its leading digit can't repeat and is dropped. The second digit is the
+Windows are grouped by two keys in turn; they aren't sorted as text. The first key is
+the smallest fingerprint of the 50-byte strings inside the 100 bytes: equal windows
+share it, and since neighbouring ones mostly have the same one, few are exchanged. A
+window alone with its first key can't repeat and is dropped. The second key is the
 fingerprint of all 100 bytes; each owner of a range sorts what it gets, and groups
-of equal suffixes are exactly the repeated strings. Blocks are numbered in the
+of equal windows are the repeated strings. Blocks are numbered in the
 order of their documents, so an owner also knows which block has a string first.
 """
 

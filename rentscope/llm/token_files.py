@@ -19,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import shared_folder, texts_of
+from rentscope.llm.columns import open_store, shared_folder, texts_of
 from rentscope.llm.tokens import encoded, vocabulary_path
 
 MAGIC = b"PACKIDS1"
@@ -124,7 +123,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer:
     def write(batches):
         from tokenizers import Tokenizer
         size = max(Tokenizer.from_file(path).get_vocab_size(), end_id + 1)
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         task = TaskContext.get()
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.ids"
@@ -148,7 +147,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     placed = files.withColumn("before", F.sum("ids").over(Window.orderBy("part")) - F.col("ids"))
 
     def read(batches):
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         for b in batches:
             for name, before in zip(b.column("name").to_pylist(), b.column("before").to_pylist()):
                 with store.open_input_file(f"{base}/{name}") as source:

@@ -16,12 +16,11 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import shared_folder
+from rentscope.llm.columns import open_store, shared_folder
 
 _RECORD = ("record_id string, type string, uri string, date string, concurrent_to string, refers_to string, "
            "payload_digest string, payload_bytes long, http_head string, fields string, payload binary")
@@ -90,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
                .agg(F.map_from_entries(F.collect_list(F.struct("key", "same_as"))).alias("stored")))
 
     def write(batches):
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         task, count, number, last = TaskContext.get(), 0, 0, None
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.warc.gz"
@@ -146,7 +145,7 @@ def parse(data: bytes, payloads: bool = True) -> tuple:
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per record of the archives in a folder, payloads checked against their digests."""
     def read(batches):
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         for b in batches:
             for name in b.column("name").to_pylist():
                 with store.open_input_stream(f"{base}/{name}") as source:
