@@ -8,20 +8,26 @@ worst window. Windows overlap by 16 words and cover the whole text.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.llm.columns import buffers
+from rentscope.llm.columns import batch, buffers, cut
 from rentscope.llm.labelled import Adam, Words, examples, portions, scored, sigmoid, temperature
 
 WINDOW, STRIDE = 64, 48
 SLOTS, SIZE, STATE = 1 << 13, 8, 8
-#: Labelled documents to learn from, and windows of each, at most.
-EXAMPLES, EXAMPLE_WINDOWS = 6_000, 12
-EPOCHS = 6
+#: Labelled documents to learn from, at most.
+EXAMPLES = 6_000
+#: Searches through the whole labelled texts for their worst windows, and training steps of BATCH texts after each.
+SEARCHES, STEPS, BATCH = 6, 90, 64
 THRESHOLD = 0.5
 
+_WORST = pa.schema([("doc_id", pa.int64()), ("y", pa.int32()), ("passage", pa.binary()), ("logit", pa.float64()),
+                    ("windows", pa.int64())])
+
 _LOWER = bytes.maketrans(bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B)))
 
 
@@ -29,7 +35,7 @@ class Read:
     """Distinct words of some texts with their letter parts, and the windows of word numbers."""
 
     def __init__(self, texts: list[bytes]):
-        words = Words([t.translate(_LOWER) for t in texts], marks=False)
+        self.source = words = Words([t.translate(_LOWER) for t in texts], marks=False)
         _, first, self.at = np.unique(words.prints, return_index=True, return_inverse=True)
         self.words = (words.prints[first] % np.uint64(SLOTS)).astype(np.int64)
         starts, sizes = words.starts[first] - 1, np.maximum(words.ends[first] - words.starts[first] - 1, 1)
@@ -53,6 +59,13 @@ class Read:
         numbers = self.at[np.minimum(self.starts[rows] + place, last)] if len(self.at) else np.zeros(there.shape, np.int64)
         return numbers, there
 
+    def passage(self, row: int) -> bytes:
+        """The text of a window, with the mark on either side of it."""
+        if not self.lengths[row]:
+            return b""
+        first = self.starts[row]
+        return self.source.data[self.source.starts[first] - 1:self.source.ends[first + self.lengths[row] - 1] + 1].tobytes()
+
 
 def added(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """A table of n rows with each value row added to the table's row that ``rows`` names."""
@@ -148,51 +161,76 @@ class Network:
                           np.repeat(d_inputs[:len(read.words), SIZE:][used] / sizes[:, None], sizes, axis=0), SLOTS)
         return g
 
-    def worst(self, read: Read, entered: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Logits of the windows in ``rows``, some thousand at a time."""
-        return np.concatenate([self.forward(entered, *read.windows(part)) for part in np.array_split(rows, max(1, len(rows) // 2048))])
-
-    def fit(self, texts: list[bytes], y: np.ndarray, epochs: int = EPOCHS) -> None:
-        """Learn from the worst window of each text, found anew each time.
-
-        A long text takes part with EXAMPLE_WINDOWS windows drawn anew in every epoch.
-        """
-        draw = np.random.default_rng(13)
-        test = draw.random(len(y)) < 0.1
-        own = np.flatnonzero(~test)
-        adam, rounds = Adam(self.w, 0.01), epochs * max(1, min(12, 4000 // max(len(own), 1)))
-        for epoch in range(rounds):
-            adam.rate = 0.01 * (1 - epoch / rounds) + 0.001
-            for rows in np.array_split(draw.permutation(own), max(1, len(own) // 64)):
-                read = Read([texts[i] for i in rows])
-                inputs = self.inputs(read)
-                order = draw.permutation(len(read.text))
-                order = order[np.argsort(read.text[order], kind="stable")]
-                rank = np.arange(len(order)) - np.searchsorted(read.text[order], read.text[order])
-                tried = order[rank < EXAMPLE_WINDOWS]
-                logits = self.worst(read, self.gates(inputs), tried)
-                best = tried[np.lexsort((logits, read.text[tried]))[np.searchsorted(read.text[tried], np.arange(len(rows)), "right") - 1]]
-                adam.step(self.gradients(read, inputs, *read.windows(best), y[rows]))
-        held = [texts[i] for i in np.flatnonzero(test)]
-        self.heat = temperature(self.logits(held), y[test]) if held else 1.0
+    def worst(self, read: Read, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(worst window, its logit) of each owner of windows; ``owner`` ascends and leaves no number out."""
+        entered = self.gates(self.inputs(read))
+        rows = np.arange(len(owner))
+        logits = np.concatenate([self.forward(entered, *read.windows(part)) for part in np.array_split(rows, max(1, len(rows) // 2048))])
+        best = np.lexsort((logits, owner))[np.searchsorted(owner, np.arange(owner[-1] + 1), "right") - 1]
+        return best, logits[best]
+
+    def fit(self, passages: list[list[bytes]], y: np.ndarray, adam: Adam, draw: np.random.Generator, steps: int = STEPS) -> None:
+        """Take some steps, each on the worst passages of BATCH texts, out of those found in them so far."""
+        order = np.concatenate([draw.permutation(len(y)) for _ in range(-(-steps * BATCH // len(y)))])
+        for step in range(steps):
+            rows = order[step * BATCH:(step + 1) * BATCH]
+            read = Read([p for i in rows for p in passages[i]])
+            best, _ = self.worst(read, np.repeat(np.arange(len(rows)), [len(passages[i]) for i in rows]))
+            adam.step(self.gradients(read, self.inputs(read), *read.windows(best), y[rows]))
 
     def logits(self, texts: list[bytes]) -> np.ndarray:
         read = Read(texts)
-        found = self.worst(read, self.gates(self.inputs(read)), np.arange(len(read.text)))
-        return np.maximum.reduceat(found, np.searchsorted(read.text, np.arange(len(texts))))
+        return self.worst(read, read.text)[1]
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         return sigmoid(self.logits(texts).astype(float) / self.heat)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES) -> Network:
-    """A network trained on at most ``most`` labelled documents. Without labels of both kinds it knows none toxic."""
-    rows = sorted(examples(docs, labels, label, most).select("doc_id", "y", "text").collect())
-    network, y = Network(), np.array([r["y"] for r in rows], np.float32)
-    if len(y) > 1 and y.min() < y.max():
-        network.fit([r["text"].encode() for r in rows], y)
-    else:
-        network.w["out"][:], network.w["level"][:] = 0, -4
+def worst_passages(texts: DataFrame, network: Network) -> DataFrame:
+    """(doc_id, y, passage, logit, windows): what the network finds most toxic of each whole text, and among how many windows."""
+    shared = texts.sparkSession.sparkContext.broadcast(network)
+
+    def search(batches):
+        for b in batches:
+            ids, labels, at = b.column("doc_id").to_pylist(), b.column("y").to_pylist(), 0
+            for part in portions(buffers(b.column("text"))):
+                read = Read(part)
+                best, logits = shared.value.worst(read, read.text)
+                yield batch(_WORST, ids[at:at + len(part)], labels[at:at + len(part)], map(read.passage, best), logits, np.bincount(read.text))
+                at += len(part)
+
+    return texts.select("doc_id", "y", "text").mapInArrow(search, "doc_id long, y int, passage binary, logit double, windows long")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = EXAMPLES, searches: int = SEARCHES) -> Network:
+    """A network trained on at most ``most`` labelled documents. Without labels of both kinds it knows none toxic.
+
+    The labelled texts stay in Spark. Each search reads them whole and brings back one
+    window of each, the worst by what the network has learnt so far. Which window of a
+    long toxic text is meant can't be known at first, so toxic texts join from the
+    shortest on, and all take part in the end. Texts that repeat an id count as one. A
+    tenth of the texts only sets the temperature.
+    """
+    texts, network, draw = cut(examples(docs, labels, label, most)), Network(), np.random.default_rng(13)
+    found, y, windows, adam = defaultdict(set), {}, {}, Adam(network.w, 0.01)
+    for search in range(searches):
+        for row in worst_passages(texts, network).drop("logit").collect():
+            found[row["doc_id"]].add(bytes(row["passage"]))
+            y[row["doc_id"]], windows[row["doc_id"]] = row["y"], row["windows"]
+        if len(set(y.values())) < 2:
+            network.w["out"][:], network.w["level"][:] = 0, -4
+            return network
+        ids = sorted(found)
+        if not search:
+            test = dict(zip(ids, draw.random(len(ids)) < 0.1))
+        toxic = sorted(windows[i] for i in ids if y[i])
+        longest = toxic[-1] if search == searches - 1 else max(4 ** search, toxic[min(BATCH, len(toxic)) - 1])
+        own = [i for i in ids if not test[i] and (not y[i] or windows[i] <= longest)] or ids
+        adam.rate = 0.01 * (1 - search / searches) + 0.001
+        network.fit([sorted(found[i]) for i in own], np.array([y[i] for i in own], np.float32), adam, draw)
+    held = {i for i in test if test[i]}
+    last = [r for r in worst_passages(texts, network).select("doc_id", "y", "logit").collect() if r["doc_id"] in held]
+    network.heat = temperature(np.array([r["logit"] for r in last]), np.array([r["y"] for r in last])) if last else 1.0
     return network
 
 

@@ -24,7 +24,7 @@ from rentscope.llm.quality import quality_scores
 from rentscope.llm.suffixes import remove_repeated_strings
 from rentscope.llm.token_files import pack, read_token_files, unpack, write_token_files
 from rentscope.llm.tokens import Encoder, vocabulary_path
-from rentscope.llm.toxicity import Network, Read, toxicity_scores
+from rentscope.llm.toxicity import Network, Read, learn_toxicity, toxicity_scores, without_toxic, worst_passages
 from rentscope.llm.warc import captures, read_records, write_archives
 
 SCHEMA = "extra string, doc_id long, text string, root string, node int"
@@ -265,6 +265,27 @@ def test_toxicity_gradients():
         network.w[name][at] += 1e-2
 
 
+def test_toxicity_finds_one_passage_in_a_long_text(spark):
+    """The insult and all texts are made up. A third of the toxic texts hold it once among thousands of words."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdeilmnorst", k=draw.randint(2, 8))) for _ in range(800)]
+    rows = []
+    for i in range(600):
+        text, toxic = draw.choices(words, k=3000 if i % 3 == 0 else draw.randint(5, 60)), i % 4 == 0
+        if toxic:
+            text.insert(draw.randrange(len(text)), "zwugloff")
+        rows.append((i, " ".join(text), int(toxic)))
+    rows += [(1000, None, 0), (1001, "", 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    network = learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    found = worst_passages(table.selectExpr("doc_id", "toxic AS y", "coalesce(text, '') AS text"), network).collect()
+    assert len(found) == len(rows) and all(len(r.passage.split()) <= 64 for r in found)
+    assert np.mean([(b"zwugloff" in r.passage) == (r.y == 1) for r in found]) == 1
+    left = without_toxic(table.withColumn("root", table.text), table.select("doc_id", "toxic"))
+    assert left.columns == ["doc_id", "text", "toxic", "root"]
+    assert np.mean([r.toxic for r in left.collect()]) < 0.02 and left.where("toxic = 0").count() > 0.98 * 452
+
+
 @pytest.mark.parametrize("scores, label, least", [(quality_scores, "quality", 0.95), (toxicity_scores, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, scores, label, least):
     folder = os.path.join(data_root, "sf0.1")
