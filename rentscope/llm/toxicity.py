@@ -22,7 +22,7 @@ SLOTS, SIZE, STATE = 1 << 13, 8, 8
 #: Labelled documents to learn from, at most.
 EXAMPLES = 6_000
 #: Searches through the whole labelled texts for their worst windows, and training steps of BATCH texts after each.
-SEARCHES, STEPS, BATCH = 6, 90, 64
+SEARCHES, STEPS, BATCH = 6, 60, 64
 THRESHOLD = 0.5
 
 _WORST = pa.schema([("doc_id", pa.int64()), ("y", pa.int32()), ("passage", pa.binary()), ("logit", pa.float64()),
@@ -170,13 +170,14 @@ class Network:
         return best, logits[best]
 
     def fit(self, passages: list[list[bytes]], y: np.ndarray, adam: Adam, draw: np.random.Generator, steps: int = STEPS) -> None:
-        """Take some steps, each on the worst passages of BATCH texts, out of those found in them so far."""
+        """Take some steps of BATCH texts, each by one of the passages that searches found in it.
+
+        Of a toxic text that is the newest; in a clean one all are clean, so any will do.
+        """
         order = np.concatenate([draw.permutation(len(y)) for _ in range(-(-steps * BATCH // len(y)))])
-        for step in range(steps):
-            rows = order[step * BATCH:(step + 1) * BATCH]
-            read = Read([p for i in rows for p in passages[i]])
-            best, _ = self.worst(read, np.repeat(np.arange(len(rows)), [len(passages[i]) for i in rows]))
-            adam.step(self.gradients(read, self.inputs(read), *read.windows(best), y[rows]))
+        for rows in np.split(order[:steps * BATCH], steps):
+            read = Read([passages[i][-1 if y[i] else draw.integers(len(passages[i]))] for i in rows])
+            adam.step(self.gradients(read, self.inputs(read), *read.windows(np.arange(len(rows))), y[rows]))
 
     def logits(self, texts: list[bytes]) -> np.ndarray:
         read = Read(texts)
@@ -212,10 +213,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
     tenth of the texts only sets the temperature.
     """
     texts, network, draw = cut(examples(docs, labels, label, most)), Network(), np.random.default_rng(13)
-    found, y, windows, adam = defaultdict(set), {}, {}, Adam(network.w, 0.01)
+    found, y, windows, adam = defaultdict(list), {}, {}, Adam(network.w, 0.01)
     for search in range(searches):
-        for row in worst_passages(texts, network).drop("logit").collect():
-            found[row["doc_id"]].add(bytes(row["passage"]))
+        for row in sorted(worst_passages(texts, network).collect(), key=lambda r: (r["doc_id"], r["logit"])):
+            found[row["doc_id"]].append(bytes(row["passage"]))
             y[row["doc_id"]], windows[row["doc_id"]] = row["y"], row["windows"]
         if len(set(y.values())) < 2:
             network.w["out"][:], network.w["level"][:] = 0, -4
@@ -227,7 +228,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
         longest = toxic[-1] if search == searches - 1 else max(4 ** search, toxic[min(BATCH, len(toxic)) - 1])
         own = [i for i in ids if not test[i] and (not y[i] or windows[i] <= longest)] or ids
         adam.rate = 0.01 * (1 - search / searches) + 0.001
-        network.fit([sorted(found[i]) for i in own], np.array([y[i] for i in own], np.float32), adam, draw)
+        network.fit([found[i] for i in own], np.array([y[i] for i in own], np.float32), adam, draw)
     held = {i for i in test if test[i]}
     last = [r for r in worst_passages(texts, network).select("doc_id", "y", "logit").collect() if r["doc_id"] in held]
     network.heat = temperature(np.array([r["logit"] for r in last]), np.array([r["y"] for r in last])) if last else 1.0
