@@ -246,7 +246,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of docs, with all their columns, that score below the threshold."""
+    """The rows of docs, with all their columns, that score below the threshold.
+
+    A null text is scored as an empty one. Rows without an id and repeated rows are
+    judged by their text like any other.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(learn_toxicity(docs, labels))
 
     def clean(batches):
