@@ -45,6 +45,17 @@ def test_profiles_together_equal_each_alone(spark, data_root):
         assert rows_of(together.where(F.col("profile") == name).drop("profile")) == rows_of(alone)
 
 
+def test_profiles_share_the_steps_that_none_of_them_changes(spark, data_root, monkeypatch):
+    staging = Tb.read_staging_listings(spark, os.path.join(data_root, "sf0.001"))
+    read, dedup = [], cleaning.dedup.dedup_listings
+    monkeypatch.setattr(cleaning.dedup, "dedup_listings", lambda df, within=(): read.append(df.count()) or dedup(df, within))
+    late = {"a": P.DEFAULT, "b": P.Profile(exchange_rate=900), "c": P.Profile(comunas=()), "d": P.Profile(address_overrides=())}
+    cleaning.clean_by_profile(staging, late)
+    cleaning.clean_by_profile(staging, late | {"e": P.Profile(min_area_m2=30)})
+    once = cleaning.repaired_listings(staging).count()
+    assert read == [once, 2 * once]
+
+
 def test_a_run_changes_only_its_own_date(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     trend = reports.rent_trend_by_run_table(spark, data_dir)
