@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import exchange
-from rentscope.llm.columns import buffers, cut, texts_of
+from rentscope.llm.columns import buffers, cut, slices, texts_of
 from rentscope.llm.membership import rows_with_ids
 
 #: Documents whose fingerprints a task holds before it sends them.
@@ -41,10 +41,8 @@ def _send(owners: int):
 
     def send(batches):
         number, ids, digests, held = TaskContext.get().partitionId() << 32, [], [], 0
-        for b in batches:
-            if not b.num_rows:
-                continue
-            ids.append(b.column("doc_id").to_numpy())
+        for b in slices(batches):
+            ids.append(b.column("doc_id").to_numpy().copy())  # a view would keep the texts of its batch
             digests.append(b"".join(hashlib.sha256(t.translate(_LOWER)).digest() for t in buffers(b.column("text"))))
             held += b.num_rows
             if held >= BLOCK_DOCS:

@@ -6,13 +6,15 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.accumulators import AccumulatorParam
 
 import corpus_pipeline
-from rentscope.llm import exchange, near
+from rentscope.llm import exact, exchange, near
 from rentscope.llm.columns import shared_folder
 from rentscope.llm.exact import exact_duplicates
 from rentscope.llm.leaks import Items, find_leaks, shingle_sets, without_leaks
@@ -316,3 +318,20 @@ def test_pipeline(spark, data_root):
     assert [n for n, _ in corpus_pipeline.STAGES] == ["toxicity", "exact_dedup", "near_dedup", "decontamination", "packing"]
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 0 and packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 2048
+
+
+def test_fingerprints_of_a_task_keep_none_of_its_texts(monkeypatch):
+    monkeypatch.setattr(exact, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    size, held, schema = 1 << 20, [], pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+
+    def read():
+        for i in range(20):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, schema) as out:
+                out.write_batch(pa.RecordBatch.from_arrays([pa.array([i]), pa.array(["x" * size])], schema=schema))
+            # As Spark hands them over, the columns of a batch share one buffer.
+            yield pa.ipc.open_stream(sink.getvalue()).read_next_batch()
+            held.append(pa.total_allocated_bytes())
+
+    assert sum(b.num_rows for b in exact._send(1)(read())) == 1
+    assert held[-1] - held[0] < 4 * size
