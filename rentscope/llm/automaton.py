@@ -262,9 +262,9 @@ def encode_documents(docs: DataFrame, automaton: Automaton, id_col: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def encode(batches):
-        parts = Parts(shared.value.encode_parts)
+        parts = Parts(shared.value.encode_parts, shared.value.added)
         for b in slices(batches):
-            yield batch(_IDS, b.column("doc_id"), parts.encode(b.column("text").to_pylist()))
+            yield batch(_IDS, b.column("doc_id"), list(parts.encode_column(b.column("text"))))
 
     return texts_of(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids binary")
 

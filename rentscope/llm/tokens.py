@@ -10,23 +10,28 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
 
 #: Characters of distinct parts that a task remembers. It starts anew beyond them; frequent parts are soon back.
-MOST_HELD = 1 << 22
-#: Characters of text encoded at a time; a longer text is encoded alone.
-PORTION = 1 << 19
+MOST_HELD = 1 << 23
+#: Bytes of text encoded at a time; a longer text is encoded alone.
+PORTION = 1 << 21
 #: New parts handed to the library at a time. Its results take far more memory than the ids taken from them.
 NEW_PARTS = 4096
 
-_GAP = re.compile(r"\s\s")
+#: Marks taken off the end of a word. Brackets and bars often end added tokens.
+MARKS = "!\"#$%&'()*+,-./:;=?@^`~"
+
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: The same white space as \s above, in the syntax of Arrow's expressions.
+_GAP = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -37,43 +42,68 @@ def vocabulary_path(folder: str | None = None) -> str:
 class Parts:
     """Encodes texts part by part. ``learn`` gives the ids of parts that are new, as bytes."""
 
-    def __init__(self, learn: Callable[[list[str]], list[bytes]]):
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], added: Iterable[str] = ()):
+        """added: tokens that are found before text is split. Marks that end one are never taken off a word."""
         self.learn, self.held = learn, 0
-        self.marks = dict(zip(",.", learn([",", "."])))
+        self.marks = MARKS.translate({ord(token[-1]): None for token in added})
         self.first: dict[str, bytes] = {}
         self.rest: dict[str, bytes] = {}
-
-    def _know(self, known: dict[str, bytes], parts: set[str], lead: str) -> None:
-        """Learn the parts that are new. A last comma or full stop behind a letter is a word of its own."""
-        new = parts.difference(known)
-        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
-        whole = list(new.difference(marked).union({p[:-1] for p in marked}.difference(known)))
-        if whole:
-            known.update(zip(whole, self.learn([lead + part for part in whole])))
-        known.update([(p, known[p[:-1]] + self.marks[p[-1]]) for p in marked])
-        self.held += sum(map(len, whole)) + sum(map(len, marked))
+        self.tails: dict[str, bytes] = {}
+
+    def _know(self, known: dict[str, bytes], parts: Iterable[str], lead: str) -> None:
+        """Learn the distinct parts that are new. Marks at the end, behind a letter, are a word of their own."""
+        new, ends = [part for part in parts if part not in known], frozenset(self.marks)
+        whole, marked = {part for part in new if part[-1:] not in ends}, []
+        for part in new:
+            if part[-1:] in ends:
+                stem = part.rstrip(self.marks)
+                if stem[-1:].isalpha():
+                    marked.append((part, stem, part[len(stem):]))
+                    if stem not in known:
+                        whole.add(stem)
+                else:
+                    whole.add(part)
+        self._learn(known, list(whole), lead)
+        self._learn(self.tails, list({tail for _, _, tail in marked}.difference(self.tails)), "")
+        known.update([(part, known[stem] + self.tails[tail]) for part, stem, tail in marked])
+        self.held += sum(map(len, new))
+
+    def _learn(self, known: dict[str, bytes], parts: list[str], lead: str) -> None:
+        known.update(zip(parts, self.learn([lead + part for part in parts])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        out, a = [], 0
+        return list(self.encode_column(pa.array(texts, pa.string())))
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The same for a column of texts without nulls, however long it is."""
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        a = 0
         while a < len(texts):
-            z, held = a, 0
-            while z < len(texts) and (z == a or held + len(texts[z]) <= PORTION):
-                held += len(texts[z])
-                z += 1
-            out += self._encode(texts[a:z])
+            z = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + PORTION, "right")))
+            yield from self._encode(texts.slice(a, z - a))
             a = z
-        return out
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: pa.Array) -> list[bytes]:
         if self.held > MOST_HELD:
-            self.first, self.rest, self.held = {}, {}, 0
-        split = [_SINGLE_SPACE.split(t) if _GAP.search(t) else t.split(" ") for t in texts]
-        heads = [parts.pop(0) for parts in split]
+            self.first, self.rest, self.tails, self.held = {}, {}, {}, 0
+        if pc.any(pc.match_substring_regex(texts, _GAP)).as_py():
+            split = pa.array([_SINGLE_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.split_pattern(texts, " ")
+        parts, starts = split.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        is_rest = np.ones(len(parts), bool)
+        is_rest[starts[:-1]] = False
+        heads, rest = parts.take(pa.array(starts[:-1])).to_pylist(), parts.filter(pa.array(is_rest)).dictionary_encode()
+        names = rest.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._know(self.first, set(heads), "")
-        self._know(self.rest, set().union(*split), " ")
-        find = self.rest.__getitem__
-        return [self.first[head] + b"".join(map(find, parts)) for head, parts in zip(heads, split)]
+        self._know(self.rest, names, " ")
+        # The ids of each distinct part once, from which those of all parts are picked in order of the text.
+        found = pa.array([*map(self.rest.__getitem__, names), *map(self.first.__getitem__, heads)], pa.large_binary())
+        which = np.empty(len(parts), np.int64)
+        which[is_rest], which[starts[:-1]] = rest.indices.to_numpy(), np.arange(len(names), len(found))
+        _, ends, data = found.take(pa.array(which)).buffers()
+        return [data[a:z].to_pybytes() for a, z in pairwise(np.frombuffer(ends, np.int64)[starts].tolist())]
 
 
 class Encoder(Parts):
@@ -84,22 +114,39 @@ class Encoder(Parts):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        super().__init__(self._by_library)
+        added = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        # Byte-level vocabularies write each byte of a token as one letter.
+        widths = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        widths |= {i: len(token.encode()) for i, token in added.items()}
+        self.widths = np.zeros(max(widths) + 1, np.int64)
+        self.widths[[*widths]] = [*widths.values()]
+        super().__init__(self._by_library, added.values())
 
     def _by_library(self, parts: list[str]) -> list[bytes]:
         out = []
         for a in range(0, len(parts), NEW_PARTS):
-            lists = [x.ids for x in self.tokenizer.encode_batch_fast(parts[a:a + NEW_PARTS], add_special_tokens=False)]
-            data, ends = np.fromiter(chain.from_iterable(lists), "<u4").tobytes(), np.cumsum([0, *map(len, lists)]) * 4
-            out += [data[i:j] for i, j in pairwise(ends.tolist())]
+            out += [np.array(ids, "<u4").tobytes() for ids in self._ids(parts[a:a + NEW_PARTS])]
         return out
 
+    def _learn(self, known: dict[str, bytes], parts: list[str], lead: str) -> None:
+        """Parts behind a space are encoded in a row, like the words of a text, and told apart by the bytes they cover."""
+        row = [part for part in parts if part and part.strip() == part] if lead == " " else []
+        for a in range(0, len(row), NEW_PARTS):
+            some = row[a:a + NEW_PARTS]
+            ids = np.array(self._ids([lead + lead.join(some)])[0], "<u4")
+            covered = np.cumsum(pc.binary_length(pa.array(some)).to_numpy().astype(np.int64) + 1)
+            ends, data = 4 * np.searchsorted(np.cumsum(self.widths[ids]), covered) + 4, ids.tobytes()
+            known.update(zip(some, [data[i:j] for i, j in pairwise([0, *ends.tolist()])]))
+        if len(row) < len(parts):
+            super()._learn(known, [part for part in parts if part not in known], lead)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     """(doc_id, ids with the end id) of each row of (doc_id, text) batches."""
     encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
     for b in batches:
-        for i in range(0, b.num_rows, 500):
-            names, texts = (b.column(c).slice(i, 500).to_pylist() for c in ("doc_id", "text"))
-            for name, ids in zip(names, encoder.encode(texts)):
-                yield name, np.frombuffer(ids + end, "<u4")
+        for name, ids in zip(b.column("doc_id").to_pylist(), encoder.encode_column(b.column("text"))):
+            yield name, np.frombuffer(ids + end, "<u4")

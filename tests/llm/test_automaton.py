@@ -86,3 +86,21 @@ def test_forgetting_changes_no_ids(monkeypatch):
     monkeypatch.setattr("rentscope.llm.tokens.MOST_HELD", 50)
     monkeypatch.setattr("rentscope.llm.tokens.PORTION", 100)
     assert Encoder(vocabulary_path()).encode(texts) == want
+
+
+def test_parts_encoded_in_a_row_have_the_librarys_ids():
+    texts, library = odd_texts(), Tokenizer.from_file(vocabulary_path())
+    for text, ids, found in zip(texts, Encoder(vocabulary_path()).encode(texts), library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ids, "<u4").tolist() == found.ids, text[:80]
+
+
+def test_a_word_is_learnt_once_whatever_marks_follow_it():
+    asked = []
+
+    def learn(parts):
+        asked.extend(parts)
+        return [part.encode() for part in parts]
+
+    text = "a stone, stone!! stone?) stone## stone"
+    assert Parts(learn).encode([text]) == [text.encode()]
+    assert [part for part in asked if "stone" in part] == [" stone"]
