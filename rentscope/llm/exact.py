@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import exchange
-from rentscope.llm.columns import buffers, cut, slices, texts_of
+from rentscope.llm.columns import buffers, cut, slices, texts_of, tidy
 from rentscope.llm.membership import rows_with_ids
 
 #: Documents whose fingerprints a task holds before it sends them.
@@ -39,6 +39,7 @@ def _send(owners: int):
         spans = [(ids[a:b].tobytes(), digests[a:b].tobytes()) for _, a, b, _ in exchange.slices(prints, owners)]
         return pa.RecordBatch.from_arrays([*sent.columns, *(pa.array(c, pa.binary()) for c in zip(*spans))], schema=_SENT)
 
+    @tidy
     def send(batches):
         number, ids, digests, held = TaskContext.get().partitionId() << 32, [], [], 0
         for b in slices(batches):
@@ -53,6 +54,7 @@ def _send(owners: int):
     return send
 
 
+@tidy
 def _mark(batches):
     """A row per document again, with whether its fingerprint occurred before or elsewhere."""
     for b in batches:

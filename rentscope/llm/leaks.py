@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import buffers, slices, texts_of
+from rentscope.llm.columns import buffers, slices, texts_of, tidy
 from rentscope.llm.hashing import Sums, word_prints
 from rentscope.llm.shingles import lowered, whole_sets
 
@@ -125,6 +125,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, words: int = SHINGLE, conta
     for part in item_sets(items, words, item_id_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(part)
 
+        @tidy
         def clean(batches, shared=shared):
             for b in slices(batches):
                 sets = shingle_sets([t or b"" for t in buffers(b.column(text_col))], shared.value.lengths)
@@ -137,6 +138,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, words: int = SHINGLE, conta
 def _search(texts: DataFrame, items: Items, contained: float) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
+    @tidy
     def search(batches):
         for b in slices(batches):
             names = b.column("doc_id").to_pylist()

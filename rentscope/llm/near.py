@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import buffers, cut, slices, texts_of
+from rentscope.llm.columns import buffers, cut, slices, texts_of, tidy
 from rentscope.llm.components import components
 from rentscope.llm.membership import likely_rows
 from rentscope.llm.rarest import links_by_rarest
@@ -48,6 +48,7 @@ _NODE = pa.schema([("node", pa.int64()), ("doc_id", pa.int64())])
 
 
 def _sketches(words: int):
+    @tidy
     def sketch(batches):
         for part in slices(batches):
             sets = whole_sets(buffers(part.column("text")), words)
@@ -72,6 +73,7 @@ def _child(parent, coordinate, tokens: np.ndarray) -> np.ndarray:
 
 
 def _roots(trees: int):
+    @tidy
     def roots(batches):
         for b in batches:
             if b.num_rows:
@@ -121,6 +123,7 @@ def _compare_small(table: pa.Table) -> pa.Table:
     return pa.table([np.concatenate(a), np.concatenate(b)], schema=_LINK)
 
 
+@tidy
 def _with_pivot(batches):
     """Share of tokens that each document has in common with its node's pivot, and its two child nodes.
 
@@ -200,6 +203,7 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
     sizes = groups.groupBy("root").agg(F.ceil((F.count("*") + 1) / cell).alias("cells"))
     members = cut(members.join(sizes, "root"))
 
+    @tidy
     def read(batches):
         for b in slices(batches):
             sets = whole_sets(buffers(b.column("text")), words)

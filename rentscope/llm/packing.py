@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.columns import texts_of
+from rentscope.llm.columns import texts_of, tidy
 from rentscope.llm.tokens import encoded, vocabulary_path
 
 LENGTH = 2048
@@ -69,6 +69,7 @@ def document_pieces(docs: DataFrame, length: int = LENGTH, end_id: int = 0, toke
     """
     path = tokenizer or vocabulary_path()
 
+    @tidy
     def cut_up(batches):
         rows = []
         for doc_id, ids in encoded(batches, path, end_id):

@@ -335,3 +335,22 @@ def test_fingerprints_of_a_task_keep_none_of_its_texts(monkeypatch):
 
     assert sum(b.num_rows for b in exact._send(1)(read())) == 1
     assert held[-1] - held[0] < 4 * size
+
+
+def test_steps_give_freed_memory_back(monkeypatch):
+    monkeypatch.setattr(exact, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    pinned = []
+
+    def resident() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    def read():
+        texts = [b"x" * 60_000 for _ in range(3000)]
+        pinned.append(b"x" * 60_000)  # what lies last on the heap holds all before it, freed or not
+        del texts
+        yield pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a"]})
+
+    before = resident()
+    assert sum(b.num_rows for b in exact._send(1)(read())) == 1
+    assert resident() - before < 60
