@@ -210,7 +210,7 @@ def exact_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, c
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["doc_id", "shingles"])
 
-    sets = likely_rows(texts, members.select("doc_id")).mapInArrow(read, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    sets = likely_rows(texts, members.select("doc_id"), work=read, schema="doc_id long, shingles binary").dropDuplicates(["doc_id"])
     dealt = members.join(sets, "doc_id").withColumn("cell", F.explode(
         F.when(F.col("doc_id") == F.col("root"), F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))
         .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("cells"))))))

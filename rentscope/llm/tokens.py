@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rentscope.llm.columns import give_back
+
 VOCABULARY = "byte_bpe_50k.json"
 
 #: Characters of distinct parts that a task remembers. It starts anew beyond them; frequent parts are soon back.
@@ -39,34 +41,66 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+class Known:
+    """Distinct parts and their ids in two columns. As Python objects they would take several times the memory."""
+
+    def __init__(self):
+        self.parts, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def places(self, parts: pa.Array) -> np.ndarray:
+        """The row of each of some distinct parts, -1 for new ones."""
+        found, rows = pc.index_in(self.parts, value_set=parts), np.full(len(parts), -1, np.int64)
+        rows[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        return rows
+
+    def add(self, learnt: dict[str, bytes]) -> dict[str, int]:
+        """Append new parts; the row of each."""
+        rows = {part: row for row, part in enumerate(learnt, len(self.parts))}
+        self.parts = pa.concat_arrays([self.parts, pa.array(learnt.keys(), pa.large_string())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(learnt.values(), pa.large_binary())])
+        return rows
+
+
 class Parts:
     """Encodes texts part by part. ``learn`` gives the ids of parts that are new, as bytes."""
 
     def __init__(self, learn: Callable[[list[str]], list[bytes]], added: Iterable[str] = ()):
         """added: tokens that are found before text is split. Marks that end one are never taken off a word."""
-        self.learn, self.held = learn, 0
+        self.learn = learn
         self.marks = MARKS.translate({ord(token[-1]): None for token in added})
-        self.first: dict[str, bytes] = {}
-        self.rest: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.first, self.rest, self.held = Known(), Known(), 0
         self.tails: dict[str, bytes] = {}
 
-    def _know(self, known: dict[str, bytes], parts: Iterable[str], lead: str) -> None:
-        """Learn the distinct parts that are new. Marks at the end, behind a letter, are a word of their own."""
-        new, ends = [part for part in parts if part not in known], frozenset(self.marks)
-        whole, marked = {part for part in new if part[-1:] not in ends}, []
-        for part in new:
-            if part[-1:] in ends:
-                stem = part.rstrip(self.marks)
-                if stem[-1:].isalpha():
-                    marked.append((part, stem, part[len(stem):]))
-                    if stem not in known:
-                        whole.add(stem)
-                else:
-                    whole.add(part)
-        self._learn(known, list(whole), lead)
-        self._learn(self.tails, list({tail for _, _, tail in marked}.difference(self.tails)), "")
-        known.update([(part, known[stem] + self.tails[tail]) for part, stem, tail in marked])
-        self.held += sum(map(len, new))
+    def _know(self, known: Known, parts: pa.Array, lead: str) -> pa.Array:
+        """The ids of distinct parts. New ones are learnt; marks at the end, behind a letter, are a word of their own."""
+        parts = parts.cast(pa.large_string())
+        asked = pa.concat_arrays([parts, pc.utf8_rtrim(parts, self.marks)]).unique()  # looked up at once, the parts first
+        found = known.places(asked)
+        rows = found[:len(parts)]
+        new, ends = parts.filter(pa.array(rows < 0)).to_pylist(), frozenset(self.marks)
+        if new:
+            whole, marked = {part for part in new if part[-1:] not in ends}, []
+            for part in new:
+                if part[-1:] in ends:
+                    stem = part.rstrip(self.marks)
+                    if stem[-1:].isalpha():
+                        marked.append((part, stem, part[len(stem):]))
+                    else:
+                        whole.add(part)
+            stems = list({stem for _, stem, _ in marked}.difference(whole))
+            at = found[pc.index_in(pa.array(stems, pa.large_string()), value_set=asked).to_numpy()]
+            ids = dict(zip(compress(stems, at >= 0), known.ids.take(pa.array(at[at >= 0])).to_pylist()))
+            learnt: dict[str, bytes] = {}
+            self._learn(learnt, [*whole, *compress(stems, at < 0)], lead)
+            self._learn(self.tails, list({tail for _, _, tail in marked}.difference(self.tails)), "")
+            ids |= learnt
+            learnt.update([(part, ids[stem] + self.tails[tail]) for part, stem, tail in marked])
+            rows[rows < 0] = [*map(known.add(learnt).__getitem__, new)]
+            self.held += sum(map(len, learnt))
+        return known.ids.take(pa.array(rows))
 
     def _learn(self, known: dict[str, bytes], parts: list[str], lead: str) -> None:
         known.update(zip(parts, self.learn([lead + part for part in parts])))
@@ -82,11 +116,12 @@ class Parts:
         while a < len(texts):
             z = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + PORTION, "right")))
             yield from self._encode(texts.slice(a, z - a))
+            give_back()
             a = z
 
     def _encode(self, texts: pa.Array) -> list[bytes]:
         if self.held > MOST_HELD:
-            self.first, self.rest, self.tails, self.held = {}, {}, {}, 0
+            self._forget()
         if pc.any(pc.match_substring_regex(texts, _GAP)).as_py():
             split = pa.array([_SINGLE_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
@@ -94,14 +129,11 @@ class Parts:
         parts, starts = split.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         is_rest = np.ones(len(parts), bool)
         is_rest[starts[:-1]] = False
-        heads, rest = parts.take(pa.array(starts[:-1])).to_pylist(), parts.filter(pa.array(is_rest)).dictionary_encode()
-        names = rest.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._know(self.first, set(heads), "")
-        self._know(self.rest, names, " ")
+        heads, rest = parts.filter(pa.array(~is_rest)).dictionary_encode(), parts.filter(pa.array(is_rest)).dictionary_encode()
         # The ids of each distinct part once, from which those of all parts are picked in order of the text.
-        found = pa.array([*map(self.rest.__getitem__, names), *map(self.first.__getitem__, heads)], pa.large_binary())
+        found = pa.concat_arrays([self._know(self.rest, rest.dictionary, " "), self._know(self.first, heads.dictionary, "")])
         which = np.empty(len(parts), np.int64)
-        which[is_rest], which[starts[:-1]] = rest.indices.to_numpy(), np.arange(len(names), len(found))
+        which[is_rest], which[~is_rest] = rest.indices.to_numpy(), heads.indices.to_numpy() + len(rest.dictionary)
         _, ends, data = found.take(pa.array(which)).buffers()
         return [data[a:z].to_pybytes() for a, z in pairwise(np.frombuffer(ends, np.int64)[starts].tolist())]
 

@@ -1,8 +1,10 @@
 """The tokenization automaton against the library that the vocabulary belongs to."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -104,3 +106,15 @@ def test_a_word_is_learnt_once_whatever_marks_follow_it():
     text = "a stone, stone!! stone?) stone## stone"
     assert Parts(learn).encode([text]) == [text.encode()]
     assert [part for part in asked if "stone" in part] == [" stone"]
+
+
+def test_known_words_take_little_memory():
+    parts, n = Parts(lambda parts: [b"\0\0\0\0" for _ in parts]), 50_000
+    text = " ".join(f"w{i}" for i in range(n))
+    parts.encode(["w"])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    parts.encode([text])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 60 * n

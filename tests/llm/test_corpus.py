@@ -18,7 +18,7 @@ from rentscope.llm import exact, exchange, near
 from rentscope.llm.columns import shared_folder
 from rentscope.llm.exact import exact_duplicates
 from rentscope.llm.leaks import Items, find_leaks, shingle_sets, without_leaks
-from rentscope.llm.membership import rows_without_ids
+from rentscope.llm.membership import likely_rows, rows_without_ids
 from rentscope.llm.near import near_duplicates
 from rentscope.llm.packing import best_fit, pack_documents
 from rentscope.llm.passages import remove_repeated_passages
@@ -354,3 +354,15 @@ def test_steps_give_freed_memory_back(monkeypatch):
     before = resident()
     assert sum(b.num_rows for b in exact._send(1)(read())) == 1
     assert resident() - before < 60
+
+
+def test_likely_rows_are_worked_on_by_the_process_that_finds_them(spark):
+    docs = spark.createDataFrame([(i, "x" * i) for i in range(50)], "doc_id long, text string")
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(map(len, b.column("text").to_pylist()), pa.int64())], names=["doc_id", "n"])
+
+    found = likely_rows(docs, docs.where("doc_id % 10 = 3").select("doc_id"), work=sizes, schema="doc_id long, n long")
+    assert {(3, 3), (13, 13), (23, 23), (33, 33), (43, 43)} <= {tuple(r) for r in found.collect()}
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
